@@ -1,0 +1,17 @@
+"""DuckDB statements that state what some queries return, for testing them.
+
+Each ``<query>.sql`` file beside this module computes the result of the query of
+the same name over the raw tables registered as views under their table names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statements() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))
