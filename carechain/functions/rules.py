@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from itertools import chain
 
 from pyspark.sql import Column
@@ -56,6 +57,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _dec(col: Column | str) -> Column:
+    """Exact decimal view of a value, so weighted sums round half-up on their decimal value."""
+    return _c(col).cast("decimal(20,10)")
+
+
 def lookup(col: Column | str, mapping: dict, default) -> Column:
     """Value of ``mapping`` for the column, ``default`` when the key is absent or NULL."""
     m = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
@@ -121,7 +127,13 @@ def approval_level(mode: Column | str) -> Column:
 
 
 def budget_amount(total: Column | str, factor: float = BUDGET_FACTOR) -> Column:
-    return F.round(_c(total) * F.lit(factor), 2)
+    """``total x factor`` rounded half-up to cents, multiplied as decimals.
+
+    In doubles 12.3 x 1.05 is 12.91499..., which would round down; the decimal
+    product is exactly 12.915 and rounds to 12.92.
+    """
+    exact = _c(total).cast("decimal(38,10)") * F.lit(Decimal(str(factor)))
+    return F.round(exact, 2).cast("double")
 
 
 def cost_variance_pct(total: Column | str, budget: Column | str) -> Column:
@@ -149,11 +161,12 @@ def reliability_score(on_time_rate: Column | str, avg_delay: Column | str) -> Co
     Early deliveries lift the score above 100; it is not capped.
     """
     delay_part = F.greatest(F.lit(0.0), F.lit(100.0) - F.lit(10.0) * F.coalesce(_c(avg_delay), F.lit(0.0)))
-    return F.round(F.lit(0.7) * _c(on_time_rate) + F.lit(0.3) * delay_part, 2)
+    score = _dec(F.lit(Decimal("0.7"))) * _dec(on_time_rate) + _dec(F.lit(Decimal("0.3"))) * _dec(delay_part)
+    return F.round(score, 2).cast("double")
 
 
 def health_score(fill_rate: Column | str, sla_pct: Column | str) -> Column:
     """0.4 x fill rate + 0.6 x SLA %, a missing side counting 0."""
-    return F.round(
-        F.lit(0.4) * F.coalesce(_c(fill_rate), F.lit(0.0)) + F.lit(0.6) * F.coalesce(_c(sla_pct), F.lit(0.0)), 2
-    )
+    fill = _dec(F.coalesce(_c(fill_rate), F.lit(0.0)))
+    sla = _dec(F.coalesce(_c(sla_pct), F.lit(0.0)))
+    return F.round(F.lit(Decimal("0.4")) * fill + F.lit(Decimal("0.6")) * sla, 2).cast("double")

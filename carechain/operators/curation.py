@@ -77,9 +77,9 @@ def inventory_order() -> list[Column]:
         F.col("landed_at").desc_nulls_last(),
         F.col("quantity_on_hand").desc_nulls_last(),
         F.col("unit_cost").desc_nulls_last(),
-        F.col("supplier_id").asc_nulls_last(),
-        F.col("product_name").asc_nulls_last(),
-        F.col("category").asc_nulls_last(),
+        F.col("supplier_id").desc_nulls_last(),
+        F.col("product_name").desc_nulls_last(),
+        F.col("category").desc_nulls_last(),
     ]
 
 
@@ -138,7 +138,7 @@ def shipment_order() -> list[Column]:
         F.col("landed_at").desc_nulls_last(),
         F.col("quantity_shipped").desc_nulls_last(),
         F.col("shipment_cost").desc_nulls_last(),
-        F.col("carrier").asc_nulls_last(),
+        F.col("carrier").desc_nulls_last(),
     ]
 
 

@@ -10,11 +10,12 @@ daily run uses and can be overridden by keyword.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carechain.context import RunContext, prepare_session, utc_now
+from carechain.context import RunContext, prepare_session, utc_now, work_dir
 from carechain.functions.codes import std_upper
 from carechain.functions.dates import INVENTORY_DATE_FORMATS, parse_date
 from carechain.operators import audits, kpis, quality, reports
@@ -420,3 +421,59 @@ def watch_list(spark, base_dir) -> DataFrame:
 def visible_rows(spark, base_dir, principal: str = "user0002@corp.example") -> DataFrame:
     return reports.visible_rows(curated_inventory(spark, base_dir), _feed(spark, base_dir, "report_grants"),
                                 principal)
+
+
+# ----------------------------------------------------------------------------- jobs
+
+
+def kpi_job(spark, base_dir, ctx=None) -> DataFrame:
+    """Compute the four KPI tables from the curated feeds and write them under the run date.
+
+    Output goes to a fresh folder under the session's checkpoint dir; the result
+    lists each written KPI table with its row count, read back from storage.
+    """
+    from carechain.plans import jobs
+
+    ctx = ctx or RUN
+    out = work_dir(spark, "kpi-job")
+    curated = {
+        "inventory": curated_inventory(spark, base_dir, ctx),
+        "shipments": curated_shipments(spark, base_dir, ctx),
+        "procurement": curated_procurement(spark, base_dir, ctx),
+    }
+    written = jobs.kpi_job(curated, out, ctx.for_job("kpi-aggregation"))
+    parts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("kpi_table"), F.lit(ctx.run_date).alias("run_date"), "rows", F.lit(path).alias("path")
+        )
+        for name, path in written.items()
+    ]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def daily_run(spark, base_dir, ctx=None, required_days=None) -> DataFrame:
+    """Run the whole daily dataflow into a fresh folder; one row per step.
+
+    A failed gate (missing feed or missing inventory day) stops the run, which
+    shows as a final STOPPED row.
+    """
+    from carechain.plans import jobs
+
+    ctx = ctx or RUN
+    out = work_dir(spark, "daily-run")
+    feeds = {
+        "inventory": _table_or_none(spark, base_dir, "inventory_feed"),
+        "shipments": _table_or_none(spark, base_dir, "shipment_feed"),
+        "procurement": _table_or_none(spark, base_dir, "procurement_feed"),
+        "suppliers": _table_or_none(spark, base_dir, "supplier_feed"),
+    }
+    masters = {"hospitals": _feed(spark, base_dir, "hospital_feed"), "products": _feed(spark, base_dir, "product_feed")}
+    try:
+        steps = jobs.daily_run(spark, feeds, masters, out, ctx, required_days)
+    except jobs.DailyRunStopped as stop:
+        steps = [{"step": "gate", "status": "STOPPED", "detail": str(stop)}]
+    rows = [(i + 1, s["step"], s["status"], json.dumps(s["detail"], default=str)) for i, s in enumerate(steps)]
+    return spark.createDataFrame(rows, "step_no int, step string, status string, detail string")
