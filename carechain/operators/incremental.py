@@ -66,7 +66,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> D
     if target is None:
         return batch
     target = sync_columns(target, batch)
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
+    kept = target.join(batch.select(*keys), list(keys), "left_anti").select(*batch.columns)
     return kept.unionByName(batch)
 
 
