@@ -11,16 +11,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def write_curated(df: DataFrame, path: str, by: Sequence[str], key: str | None = None,
-                  partitions: int | None = None) -> str:
-    """Replace the table at ``path``, partitioned by ``by``."""
+                  partitions: int | None = None, observation: Observation | None = None) -> str:
+    """Replace the table at ``path``, partitioned by ``by``.
+
+    ``observation``, when given, counts the written rows.  It is attached after
+    the range exchange: the exchange samples its input in a separate pass, and
+    metrics below it would count that pass too.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [*by, key] if key else list(by)
-    out = df.repartitionByRange(n, *order).sortWithinPartitions(*by)
+    out = df.repartitionByRange(n, *order)
+    if observation is not None:
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
+    out = out.sortWithinPartitions(*by)
     out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
     return path
 
