@@ -52,6 +52,10 @@ PROCUREMENT_COLUMNS = [
     "etl_run_date", "etl_job_name", "etl_load_ts",
 ]
 
+# The id embeds the record date, so grouping by both gives the same groups as by id alone;
+# naming the date lets a filter on record_date run before the dedupe shuffle.
+INVENTORY_KEY = ["inventory_id", "record_date"]
+
 INVENTORY_JOB = "inventory-curation"
 SHIPMENT_JOB = "shipment-curation"
 PROCUREMENT_JOB = "procurement-curation"
@@ -125,10 +129,20 @@ def curate_inventory(raw: DataFrame, ctx: RunContext | None = None) -> DataFrame
     """Validated, standardised, classified inventory; one row per ``inventory_id``."""
     ctx = ctx or RunContext(job_name=INVENTORY_JOB)
     valid, _ = split_valid(raw, inventory_checks())
-    rows = keep_first(inventory_rows(valid), ["inventory_id"], inventory_order())
+    rows = keep_first(inventory_rows(valid), INVENTORY_KEY, inventory_order())
     return stamp_run(rows, ctx).select(*INVENTORY_COLUMNS)
 
 
+def latest_record_date(raw: DataFrame) -> Column:
+    """Scalar subquery: the latest parsed record date of valid inventory rows.
+
+    Keeping one row per id never removes a record date, so this equals the
+    latest date of the curated table, at the cost of one partial aggregate.
+    """
+    valid, _ = split_valid(raw, inventory_checks())
+    return inventory_rows(valid).select(F.max("record_date")).scalar()
+
+
 # ----------------------------------------------------------------------------- shipments
 
 def shipment_order() -> list[Column]:

@@ -20,8 +20,10 @@ from carechain.operators.kpis import delivered
 TIER_ORDER = ["PLATINUM", "GOLD", "SILVER", "WATCH_LIST"]
 
 
-def _latest_day(inv: DataFrame, as_of_date: dt.date | None = None):
-    """The report day: ``as_of_date`` or the latest non-NULL record date."""
+def _latest_day(inv: DataFrame, as_of_date=None):
+    """The report day: ``as_of_date`` (a date or a scalar Column) or the latest non-NULL record date."""
+    if isinstance(as_of_date, Column):
+        return as_of_date
     if as_of_date is not None:
         return F.lit(as_of_date)
     return inv.select(F.max("record_date")).scalar()
@@ -177,9 +179,9 @@ def shortage_alerts(inv: DataFrame, as_of_date: dt.date | None = None) -> DataFr
     )
 
 
-def stockout_gauge(inv: DataFrame, target_pct: float = 2.0) -> DataFrame:
+def stockout_gauge(inv: DataFrame, target_pct: float = 2.0, as_of_date=None) -> DataFrame:
     """Stockout % on the latest record day against the target."""
-    day = latest_day_rows(inv)
+    day = latest_day_rows(inv, as_of_date)
     g = day.groupBy("record_date").agg(
         F.count(F.lit(1)).alias("sku_count"),
         pct(count_where(F.col("stock_status") == "STOCKOUT"), F.count(F.lit(1))).alias("stockout_pct"),

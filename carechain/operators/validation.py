@@ -56,11 +56,18 @@ def tag(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
     return df.withColumn(REASON, first_failure(checks))
 
 
+def passes(checks: Sequence[tuple[str, Column]]) -> Column:
+    """True when no check holds, written as a conjunction so that null checks reach the scan."""
+    cond = F.lit(True)
+    for _, pred in checks:
+        cond = cond & ~F.coalesce(pred, F.lit(False))
+    return cond
+
+
 def split_valid(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """(valid rows without the tag, rejected rows with their reason)."""
-    tagged = tag(df, checks)
-    good = tagged.where(F.col(REASON).isNull()).drop(REASON)
-    bad = tagged.where(F.col(REASON).isNotNull())
+    """(valid rows, rejected rows with their reason)."""
+    good = df.where(passes(checks))
+    bad = tag(df, checks).where(F.col(REASON).isNotNull())
     return good, bad
 
 

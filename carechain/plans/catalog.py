@@ -155,23 +155,35 @@ def supplier_tier_changes(spark, base_dir) -> DataFrame:
 
 
 def _dims(spark, base_dir) -> dict:
+    """The three dimensions, each built once and cut from its lineage.
+
+    ``checkpoint`` writes them to the session's checkpoint folder, so every
+    fact lookup in the same query reads the stored rows instead of rebuilding
+    the dimension, and a lost executor does not force a rebuild either.
+    """
+    work_dir(spark, "dims")
     return {
-        "hospital": dim_hospital(spark, base_dir),
-        "product": dim_product(spark, base_dir),
-        "supplier": dim_supplier(spark, base_dir),
+        "hospital": dim_hospital(spark, base_dir).checkpoint(eager=True),
+        "product": dim_product(spark, base_dir).checkpoint(eager=True),
+        "supplier": dim_supplier(spark, base_dir).checkpoint(eager=True),
     }
 
 
 # ----------------------------------------------------------------------------- facts
 
-def load_fact_inventory(spark, base_dir, lookback_days: int = 0, ctx=None) -> DataFrame:
+def load_fact_inventory(spark, base_dir, lookback_days: int = 0, ctx=None, dims=None) -> DataFrame:
     raw = _feed(spark, base_dir, "inventory_feed")
-    return load_inventory_fact(raw, _dims(spark, base_dir), _ctx(INVENTORY_JOB, ctx), lookback_days)
+    return load_inventory_fact(raw, dims or _dims(spark, base_dir), _ctx(INVENTORY_JOB, ctx), lookback_days)
 
 
-def load_fact_shipments(spark, base_dir, lookback_days: int = 0, ctx=None) -> DataFrame:
+def load_fact_shipments(spark, base_dir, lookback_days: int = 0, ctx=None, dims=None) -> DataFrame:
     raw = _feed(spark, base_dir, "shipment_feed")
-    return load_shipment_fact(raw, _dims(spark, base_dir), _ctx(SHIPMENT_JOB, ctx), lookback_days)
+    return load_shipment_fact(raw, dims or _dims(spark, base_dir), _ctx(SHIPMENT_JOB, ctx), lookback_days)
+
+
+def _facts(spark, base_dir):
+    dims = _dims(spark, base_dir)
+    return (load_fact_inventory(spark, base_dir, dims=dims), load_fact_shipments(spark, base_dir, dims=dims), dims)
 
 
 def fact_procurement(spark, base_dir) -> DataFrame:
@@ -220,7 +232,8 @@ def daily_shipment_summary(spark, base_dir) -> DataFrame:
 
 
 def operational_summary(spark, base_dir) -> DataFrame:
-    return kpis.operational_summary(load_fact_inventory(spark, base_dir), load_fact_shipments(spark, base_dir))
+    fi, fs, _ = _facts(spark, base_dir)
+    return kpis.operational_summary(fi, fs)
 
 
 def inventory_turnover(spark, base_dir) -> DataFrame:
@@ -276,11 +289,10 @@ def custom_rule_run(spark, base_dir, table: DataFrame | None = None, rules=None,
 
 
 def model_tests(spark, base_dir, as_of_date: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
-    fi = load_fact_inventory(spark, base_dir)
-    fs = load_fact_shipments(spark, base_dir)
+    fi, fs, dims = _facts(spark, base_dir)
     return quality.model_tests(
         stage_inventory(spark, base_dir), stage_shipments(spark, base_dir), stage_procurement(spark, base_dir),
-        fi, fs, kpis.operational_summary(fi, fs), dim_hospital(spark, base_dir), as_of_date,
+        fi, fs, kpis.operational_summary(fi, fs), dims["hospital"], as_of_date,
     )
 
 
@@ -294,12 +306,13 @@ def source_freshness(spark, base_dir, as_of: dt.datetime = dt.datetime(2025, 1,
 
 
 def duplicate_key_report(spark, base_dir) -> DataFrame:
+    fi, fs, _ = _facts(spark, base_dir)
     parts = [
         quality.duplicate_keys(stage_inventory(spark, base_dir), "inventory_id", "stg_inventory"),
         quality.duplicate_keys(stage_shipments(spark, base_dir), "shipment_id", "stg_shipments"),
         quality.duplicate_keys(stage_procurement(spark, base_dir), "purchase_order_id", "stg_procurement"),
-        quality.duplicate_keys(load_fact_inventory(spark, base_dir), "inventory_id", "fact_inventory"),
-        quality.duplicate_keys(load_fact_shipments(spark, base_dir), "shipment_id", "fact_shipments"),
+        quality.duplicate_keys(fi, "inventory_id", "fact_inventory"),
+        quality.duplicate_keys(fs, "shipment_id", "fact_shipments"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -349,8 +362,8 @@ def partition_presence_check(spark, base_dir, start: dt.date = dt.date(2023, 1,
 # ----------------------------------------------------------------------------- reports
 
 def executive_cards(spark, base_dir, month: str = "2024-12", region: str | None = None) -> DataFrame:
-    return reports.executive_cards(load_fact_inventory(spark, base_dir), load_fact_shipments(spark, base_dir),
-                                   dim_hospital(spark, base_dir), month, region)
+    fi, fs, dims = _facts(spark, base_dir)
+    return reports.executive_cards(fi, fs, dims["hospital"], month, region)
 
 
 def monthly_trend(spark, base_dir, as_of: dt.date = dt.date(2024, 12, 31), months: int = 6) -> DataFrame:
@@ -358,8 +371,15 @@ def monthly_trend(spark, base_dir, as_of: dt.date = dt.date(2024, 12, 31), month
                                  as_of, months)
 
 
+def _latest_day(spark, base_dir):
+    from carechain.operators.curation import latest_record_date
+
+    return latest_record_date(_feed(spark, base_dir, "inventory_feed"))
+
+
 def value_by_category(spark, base_dir, as_of_date: dt.date | None = None) -> DataFrame:
-    return reports.value_by_category(curated_inventory(spark, base_dir), as_of_date)
+    day = as_of_date or _latest_day(spark, base_dir)
+    return reports.value_by_category(curated_inventory(spark, base_dir), day)
 
 
 def tier_distribution(spark, base_dir) -> DataFrame:
@@ -371,7 +391,7 @@ def hospital_category_matrix(spark, base_dir) -> DataFrame:
 
 
 def top_urgent_skus(spark, base_dir, k: int = 10) -> DataFrame:
-    return reports.top_urgent_skus(curated_inventory(spark, base_dir), k)
+    return reports.top_urgent_skus(curated_inventory(spark, base_dir), k, _latest_day(spark, base_dir))
 
 
 def daily_fill_trend(spark, base_dir, days: int = 30) -> DataFrame:
@@ -379,7 +399,7 @@ def daily_fill_trend(spark, base_dir, days: int = 30) -> DataFrame:
 
 
 def shortage_alerts(spark, base_dir) -> DataFrame:
-    return reports.shortage_alerts(curated_inventory(spark, base_dir))
+    return reports.shortage_alerts(curated_inventory(spark, base_dir), _latest_day(spark, base_dir))
 
 
 def hospital_health_ranking(spark, base_dir) -> DataFrame:
@@ -391,7 +411,7 @@ def latest_stock_position(spark, base_dir) -> DataFrame:
 
 
 def stockout_gauge(spark, base_dir) -> DataFrame:
-    return reports.stockout_gauge(curated_inventory(spark, base_dir))
+    return reports.stockout_gauge(curated_inventory(spark, base_dir), as_of_date=_latest_day(spark, base_dir))
 
 
 def shipment_cards(spark, base_dir) -> DataFrame:

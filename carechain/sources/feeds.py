@@ -109,7 +109,22 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<base_dir>/<name>.parquet``; Catalyst prunes and pushes down."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A feed written as one small file with a single row group is read by one
+    task, so all per-row work before the first shuffle would run on one core.
+    Such an input is dealt round-robin over the default parallelism.  A large
+    input already has at least that many splits and is returned unchanged, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
