@@ -30,12 +30,11 @@ from carechain.operators.dimensions import (
     product_by_name,
 )
 from carechain.operators.incremental import BATCH, replay_landings
+from carechain.operators.joins import bounded_broadcast
 from carechain.operators.staging import stage_inventory, stage_shipments
 from carechain.operators.validation import inventory_checks, shipment_checks, split_valid
 from carechain.functions.dates import utc_day
 
-BROADCAST_MAX_ROWS = 5_000_000
-
 INVENTORY_FACT_COLUMNS = [
     "date_key", "hospital_key", "product_key", "supplier_key", "inventory_id", "quantity_on_hand",
     "reorder_level", "safety_stock", "unit_cost", "inventory_value", "last_restocked_dt",
@@ -59,11 +58,6 @@ PROCUREMENT_FACT_COLUMNS = [
 SHIPMENT_WATERMARK_FLOOR = dt.date(2006, 1, 1)
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a dimension proven to hold at most ``max_rows`` rows."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def _lookup(fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, key: str, alias: str) -> DataFrame:
     d = bounded_broadcast(dim.select(F.col(dim_col).alias(f"_{alias}_k"), F.col(key).alias(alias)))
     return fact.join(d, fact[fact_col] == d[f"_{alias}_k"], "left").drop(f"_{alias}_k")

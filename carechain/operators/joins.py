@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 5_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint for a side proven by a count to hold at most ``max_rows`` rows.
+
+    Dimensions and grant lists come from master tables that grow slowly, so the
+    count is a small job; a side above the bound is returned as is and Spark
+    plans a shuffle join instead, with adaptive execution splitting skewed keys.
+    """
+    return F.broadcast(small) if small.count() <= max_rows else small

@@ -407,7 +407,7 @@ def hospital_health_ranking(spark, base_dir) -> DataFrame:
 
 
 def latest_stock_position(spark, base_dir) -> DataFrame:
-    return reports.latest_stock_position(curated_inventory(spark, base_dir))
+    return reports.latest_stock_position(curated_inventory(spark, base_dir), _latest_day(spark, base_dir))
 
 
 def stockout_gauge(spark, base_dir) -> DataFrame:
