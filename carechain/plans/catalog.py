@@ -494,6 +494,6 @@ def daily_run(spark, base_dir, ctx=None, required_days=None) -> DataFrame:
     try:
         steps = jobs.daily_run(spark, feeds, masters, out, ctx, required_days)
     except jobs.DailyRunStopped as stop:
-        steps = [{"step": "gate", "status": "STOPPED", "detail": str(stop)}]
+        steps = stop.steps + [{"step": "gate", "status": "STOPPED", "detail": str(stop)}]
     rows = [(i + 1, s["step"], s["status"], json.dumps(s["detail"], default=str)) for i, s in enumerate(steps)]
     return spark.createDataFrame(rows, "step_no int, step string, status string, detail string")

@@ -173,7 +173,11 @@ def snapshot_suppliers(spark: SparkSession, store_root: str, staged: DataFrame)
 # ----------------------------------------------------------------------------- daily run
 
 class DailyRunStopped(RuntimeError):
-    """A gate of the daily run failed; nothing after it ran."""
+    """A gate of the daily run failed; nothing after it ran.  ``steps`` lists the steps that did."""
+
+    def __init__(self, message: str, steps: list[dict] | None = None):
+        super().__init__(message)
+        self.steps = list(steps or [])
 
 
 def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters: dict[str, DataFrame],
@@ -197,7 +201,7 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters:
     steps.append({"step": "feed_check", "status": "OK", "detail": {r["feed"]: r["status"] for r in presence}})
     missing = [r["feed"] for r in presence if r["status"] == "MISSING"]
     if missing:
-        raise DailyRunStopped(f"missing feeds: {missing}")
+        raise DailyRunStopped(f"missing feeds: {missing}", steps)
 
     for entity in ("inventory", "shipments", "procurement"):
         res = curate_feed(spark, entity, feeds[entity], out_root, ctx.for_job(f"{entity}-curation"))
@@ -214,7 +218,7 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters:
         gaps = {r["missing_date"] for r in quality.missing_days(spark, inv, lo, hi).collect()}
         absent = sorted(d for d in required_days if d in gaps)
         if absent:
-            raise DailyRunStopped(f"no curated inventory for {[d.isoformat() for d in absent]}")
+            raise DailyRunStopped(f"no curated inventory for {[d.isoformat() for d in absent]}", steps)
     steps.append({"step": "partition_check", "status": "OK", "detail": [d.isoformat() for d in required_days]})
 
     dims = {
