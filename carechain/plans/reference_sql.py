@@ -584,6 +584,116 @@ DIM_HOSPITAL = _with(_HOSPITAL_DIM) + "select * from dim_hospital"
 DIM_PRODUCT = _with(_PRODUCT_DIM) + "select * from dim_product"
 
 
+# The inventory fact after loading every UTC landing day in order, each day curated and staged alone.
+_INVENTORY_FACT = """
+inv_batch_ranked as (
+    select *, (landed_at at time zone 'UTC')::date as batch, row_number() over (
+        partition by (landed_at at time zone 'UTC')::date, inventory_id
+        order by days_since_restock asc nulls last, landed_at desc nulls last, quantity_on_hand desc nulls last,
+                 unit_cost desc nulls last, supplier_id desc nulls last, product_name desc nulls last,
+                 category desc nulls last) as rn
+    from inv_rows
+),
+inv_batch_staged as (
+    select * from inv_batch_ranked
+    where rn = 1 and inventory_id is not null and product_id is not null and hospital_id is not null
+      and record_date is not null and quantity_on_hand >= 0
+),
+all_batches as (select distinct (landed_at at time zone 'UTC')::date as batch from inventory_feed),
+batch_max as (
+    select b.batch, max(s.record_date) as bmax
+    from all_batches b left join inv_batch_staged s on s.batch = b.batch group by b.batch
+),
+marks as (
+    select batch, max(bmax) over (order by batch rows between unbounded preceding and 1 preceding) as mark,
+        row_number() over (order by batch) = 1 as is_first
+    from batch_max
+),
+contributed as (
+    select s.* from inv_batch_staged s join marks m on m.batch = s.batch
+    where m.is_first or m.mark is null or s.record_date > m.mark
+),
+fact_rows as (
+    select * exclude (rn2) from (
+        select *, row_number() over (partition by inventory_id order by batch desc) as rn2 from contributed
+    ) where rn2 = 1
+),
+fact_inventory as (
+    select case when f.record_date between date '2006-01-01' and date '2030-12-31'
+                then (year(f.record_date) * 10000 + month(f.record_date) * 100 + day(f.record_date))::int end
+               as date_key,
+        h.hospital_key, p.product_key, sup.supplier_key, f.inventory_id, f.quantity_on_hand, f.reorder_level,
+        f.safety_stock, f.unit_cost::decimal(10,4) as unit_cost, f.inventory_value::decimal(14,2) as inventory_value,
+        f.last_restocked_dt, f.days_since_restock,
+        case f.stock_status when 'STOCKOUT' then 100 when 'CRITICAL_LOW' then 80 when 'LOW' then 50 else 10 end
+            as restock_urgency_score,
+        f.stock_status, f.stock_status in ('STOCKOUT', 'CRITICAL_LOW') as is_critical_shortage, f.record_date,
+        timestamp '2025-01-02 00:00:00' as etl_load_ts, timestamp '2025-01-02 00:00:00' as updated_at
+    from fact_rows f
+    left join (select hospital_id, hospital_key from dim_hospital where is_active) h on h.hospital_id = f.hospital_id
+    left join dim_product p on p.product_id = f.product_id
+    left join (select supplier_id, md5(supplier_id || '-' || strftime(valid_from, '%Y-%m-%d %H:%M:%S')) as supplier_key
+               from supplier_snapshot where valid_to is null) sup on sup.supplier_id = f.supplier_id
+)
+"""
+
+_STAGED_INVENTORY = """
+stg_inventory as (
+    select * from curated_inventory
+    where inventory_id is not null and product_id is not null and hospital_id is not null
+      and record_date is not null and quantity_on_hand >= 0
+)
+"""
+
+LOAD_FACT_INVENTORY = _with(_INVENTORY_ROWS, _HOSPITAL_DIM, _PRODUCT_DIM, _SUPPLIER_HISTORY, _INVENTORY_FACT) + \
+    "select * from fact_inventory"
+
+DAILY_INVENTORY_SUMMARY = _with(_INVENTORY_ROWS, _HOSPITAL_DIM, _PRODUCT_DIM, _SUPPLIER_HISTORY, _INVENTORY_FACT) + """
+select record_date as kpi_date, hospital_key, count(*) as total_skus,
+    count(*) filter (where stock_status = 'STOCKOUT') as stockout_count,
+    count(*) filter (where is_critical_shortage) as critical_shortage_count,
+    sum(quantity_on_hand) as total_units_on_hand, sum(inventory_value)::double as total_inventory_value,
+    round(100.0 * (count(*) - count(*) filter (where stock_status = 'STOCKOUT')) / count(*), 2)
+        as inventory_fill_rate_pct,
+    round(100.0 * count(*) filter (where stock_status = 'STOCKOUT') / count(*), 2) as stockout_pct
+from fact_inventory group by record_date, hospital_key
+"""
+
+LATE_ROWS_LOST = _with(_INVENTORY_ROWS, _HOSPITAL_DIM, _PRODUCT_DIM, _SUPPLIER_HISTORY, _INVENTORY_FACT,
+                       _STAGED_INVENTORY) + """
+, raw_keys as (
+    select concat_ws('-', upper(trim(item_id, ' ')), upper(trim(hospital_id, ' ')),
+               strftime(coalesce(try_strptime(record_date, '%Y-%m-%d'),
+                                 try_strptime(record_date, '%m/%d/%Y'))::date, '%Y%m%d')) as inventory_id,
+        landed_at
+    from inventory_feed
+),
+landed as (select inventory_id, max(landed_at) as landed_at from raw_keys group by inventory_id),
+lost as (
+    select t.inventory_id, t.record_date,
+        case when g.inventory_id is null then 'MISSING'
+             when t.quantity_on_hand is distinct from g.quantity_on_hand
+               or t.stock_status is distinct from g.stock_status then 'STALE' end as reason
+    from stg_inventory t left join fact_inventory g on g.inventory_id = t.inventory_id
+)
+select lost.inventory_id, lost.record_date, reason, landed.landed_at,
+    ((landed.landed_at at time zone 'UTC')::date - lost.record_date)::int as lag_days
+from lost left join landed on landed.inventory_id = lost.inventory_id
+where reason is not null
+"""
+
+INVENTORY_SUPPLIER_AS_OF = _with(_INVENTORY_ROWS, _SUPPLIER_HISTORY, _STAGED_INVENTORY) + """
+select i.inventory_id, i.record_date, i.supplier_id,
+    md5(v.supplier_id || '-' || strftime(v.valid_from, '%Y-%m-%d %H:%M:%S')) as supplier_key,
+    v.reliability_tier, v.reliability_score, case when v.supplier_id is null then null else v.valid_to is null end
+        as is_current_version
+from stg_inventory i
+left join supplier_snapshot v
+  on v.supplier_id = i.supplier_id and v.valid_from <= i.record_date::timestamp
+ and (v.valid_to is null or i.record_date::timestamp < v.valid_to)
+"""
+
+
 def half_up(sql: str) -> str:
     """Rewrite every ``round(x, n)`` to round the decimal value of ``x`` half-up.
 
@@ -658,4 +768,8 @@ _STATEMENTS = {
         "supplier_tier_changes": SUPPLIER_TIER_CHANGES,
         "dim_hospital": DIM_HOSPITAL,
         "dim_product": DIM_PRODUCT,
+        "load_fact_inventory": LOAD_FACT_INVENTORY,
+        "daily_inventory_summary": DAILY_INVENTORY_SUMMARY,
+        "late_rows_lost": LATE_ROWS_LOST,
+        "inventory_supplier_as_of": INVENTORY_SUPPLIER_AS_OF,
 }

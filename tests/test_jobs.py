@@ -77,3 +77,25 @@ def test_feed_presence_reports_a_missing_feed(spark, sf0001, scratch):
     assert got == {"inventory": "OK", "shipments": "MISSING", "procurement": "MISSING", "suppliers": "OK"}
     with pytest.raises(jobs.DailyRunStopped):
         jobs.daily_run(spark, feeds, {}, scratch, RunContext())
+
+
+def test_daily_run_end_to_end(spark, sf0001, scratch):
+    import datetime as dt
+
+    feeds = {name: read_table(spark, sf0001, table) for name, table in
+             (("inventory", "inventory_feed"), ("shipments", "shipment_feed"),
+              ("procurement", "procurement_feed"), ("suppliers", "supplier_feed"))}
+    masters = {"hospitals": read_table(spark, sf0001, "hospital_feed"),
+               "products": read_table(spark, sf0001, "product_feed")}
+    steps = jobs.daily_run(spark, feeds, masters, scratch, RunContext(run_date="2024-12-24"),
+                           required_days=(dt.date(2024, 12, 23),))
+    assert [s["step"] for s in steps] == ["feed_check", "curate_inventory", "curate_shipments", "curate_procurement",
+                                          "kpis", "partition_check", "marts", "model_tests"]
+    tests = spark.read.parquet(f"{scratch}/audit/model_tests/run_date=2024-12-24")
+    assert tests.count() == 34
+    summary = spark.read.parquet(f"{scratch}/marts/kpi_operational_summary")
+    assert summary.count() == catalog.operational_summary(spark, sf0001).count()
+    with pytest.raises(jobs.DailyRunStopped) as stop:
+        jobs.daily_run(spark, feeds, masters, scratch, RunContext(run_date="2024-12-24"),
+                       required_days=(dt.date(2024, 12, 31),))
+    assert [s["step"] for s in stop.value.steps][-1] == "kpis"
