@@ -309,3 +309,29 @@ def kpi_scorecard(inv: DataFrame, ship: DataFrame, reliability: DataFrame, po: D
         )
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# ----------------------------------------------------------------------------- trends
+
+def supplier_score_trend(ship: DataFrame) -> DataFrame:
+    """Reliability score and tier per supplier and ship month, with the change from the supplier's previous month.
+
+    The monthly aggregate combines map-side; the ``lag`` window then runs per
+    supplier over at most one row per calendar month.
+    """
+    d = delivered(ship).where(F.col("ship_date").isNotNull())
+    g = d.groupBy("supplier_id", "supplier_name", month_start("ship_date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("total_shipments"),
+        count_where(F.col("is_sla_met")).alias("on_time_deliveries"),
+        F.avg("delivery_delay_days").alias("avg_delay_days"),
+    )
+    g = g.withColumn("on_time_rate", pct("on_time_deliveries", "total_shipments"))
+    g = g.withColumn("reliability_score", rules.reliability_score("on_time_rate", "avg_delay_days"))
+    g = g.withColumn("reliability_tier", rules.reliability_tier("reliability_score"))
+    w = Window.partitionBy("supplier_id", "supplier_name").orderBy("month_start")
+    prev = F.lag("reliability_score").over(w)
+    return g.select(
+        "supplier_id", "supplier_name", "month_start", "total_shipments", "on_time_rate", "reliability_score",
+        "reliability_tier", round2(F.col("reliability_score") - prev).alias("score_change"),
+        F.lag("reliability_tier").over(w).alias("previous_tier"),
+    )

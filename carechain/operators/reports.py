@@ -353,3 +353,36 @@ def hospital_health_ranking(summary: DataFrame) -> DataFrame:
     # One row per hospital: the ranking window spans the hospital list only.
     w = Window.orderBy(F.col("avg_health_score").desc_nulls_last(), F.col("hospital_key").asc())
     return g.withColumn("rank", F.row_number().over(w))
+
+
+def stockout_streaks(inv: DataFrame) -> DataFrame:
+    """Runs of consecutive stockout days per item and hospital.
+
+    Gaps and islands: for stockout snapshots ordered by date, ``date - row
+    number`` is constant within a run of consecutive days.  A day without a
+    snapshot ends a run.  Each item and hospital has at most one snapshot per
+    day, so every window partition is bounded by the calendar.
+    """
+    out_days = inv.where((F.col("stock_status") == "STOCKOUT") & F.col("record_date").isNotNull())
+    w = Window.partitionBy("product_id", "hospital_id").orderBy("record_date")
+    islands = out_days.withColumn("_island", F.date_sub("record_date", F.row_number().over(w)))
+    runs = islands.groupBy("product_id", "hospital_id", "_island").agg(
+        F.min("record_date").alias("start"), F.max("record_date").alias("end"), F.count(F.lit(1)).alias("days")
+    )
+    latest = inv.where(F.col("record_date").isNotNull()).groupBy("product_id", "hospital_id").agg(
+        F.max("record_date").alias("_last_seen")
+    )
+    per_pair = runs.groupBy("product_id", "hospital_id").agg(
+        F.sum("days").alias("stockout_days"),
+        F.count(F.lit(1)).alias("streaks"),
+        F.max(F.struct("days", "start")).alias("_longest"),
+        F.max(F.struct("end", "days")).alias("_last_run"),
+    )
+    joined = per_pair.join(latest, ["product_id", "hospital_id"], "left")
+    return joined.select(
+        "product_id", "hospital_id", F.col("stockout_days").cast("long"), F.col("streaks").cast("long"),
+        F.col("_longest.days").cast("int").alias("longest_streak_days"),
+        F.col("_longest.start").alias("longest_streak_start"),
+        F.when(F.col("_last_run.end") == F.col("_last_seen"), F.col("_last_run.days")).otherwise(F.lit(0))
+        .cast("int").alias("current_streak_days"),
+    )

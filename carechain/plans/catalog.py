@@ -497,3 +497,13 @@ def daily_run(spark, base_dir, ctx=None, required_days=None) -> DataFrame:
         steps = stop.steps + [{"step": "gate", "status": "STOPPED", "detail": str(stop)}]
     rows = [(i + 1, s["step"], s["status"], json.dumps(s["detail"], default=str)) for i, s in enumerate(steps)]
     return spark.createDataFrame(rows, "step_no int, step string, status string, detail string")
+
+
+# ----------------------------------------------------------------------------- further analyses
+
+def supplier_score_trend(spark, base_dir) -> DataFrame:
+    return kpis.supplier_score_trend(curated_shipments(spark, base_dir))
+
+
+def stockout_streaks(spark, base_dir) -> DataFrame:
+    return reports.stockout_streaks(curated_inventory(spark, base_dir))
