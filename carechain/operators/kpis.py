@@ -282,33 +282,40 @@ SCORECARD = [
 
 def kpi_scorecard(inv: DataFrame, ship: DataFrame, reliability: DataFrame, po: DataFrame,
                   summary: DataFrame) -> DataFrame:
-    """Seven headline KPIs over whole inputs against their targets and alert thresholds."""
+    """Seven headline KPIs over whole inputs against their targets and alert thresholds.
+
+    One aggregation per input table; each yields its KPI rows through ``inline``,
+    so the scorecard is five partial aggregates and no join.
+    """
     d = delivered(ship)
-    values = {
-        "fill_rate": inv.agg(pct(count_where(F.col("stock_status") != "STOCKOUT"), F.count(F.lit(1))).alias("v")),
-        "stockout_pct": inv.agg(pct(count_where(F.col("stock_status") == "STOCKOUT"), F.count(F.lit(1))).alias("v")),
-        "sla_pct": d.agg(pct(count_where(F.col("is_sla_met")), F.count(F.lit(1))).alias("v")),
-        "avg_delivery_days": d.agg(round2(F.avg("actual_transit_days")).alias("v")),
-        "avg_reliability": reliability.agg(round2(F.avg("reliability_score")).alias("v")),
-        "cost_variance_pct": po.agg(
-            round2(F.try_divide(F.sum("total_order_value") - F.sum("budget_amount"), F.sum("budget_amount"))
-                   * F.lit(100.0)).alias("v")
-        ),
-        "health_score": summary.agg(round2(F.avg("operational_health_score")).alias("v")),
-    }
-    out = None
-    for name, target, ok, alert in SCORECARD:
-        v = F.col("v")
-        status = F.when(v.isNull(), "OFF_TARGET")
+    stock = count_where(F.col("stock_status") == "STOCKOUT")
+    rows = F.count(F.lit(1))
+
+    def kpi(name: str, expr):
+        return F.struct(F.lit(name).alias("kpi_name"), expr.cast("double").alias("value"))
+
+    variance = F.try_divide(F.sum("total_order_value") - F.sum("budget_amount"), F.sum("budget_amount"))
+    per_source = [
+        inv.agg(F.inline(F.array(kpi("fill_rate", pct(rows - stock, rows)), kpi("stockout_pct", pct(stock, rows))))),
+        d.agg(F.inline(F.array(kpi("sla_pct", pct(count_where(F.col("is_sla_met")), rows)),
+                               kpi("avg_delivery_days", round2(F.avg("actual_transit_days")))))),
+        reliability.agg(F.inline(F.array(kpi("avg_reliability", round2(F.avg("reliability_score")))))),
+        po.agg(F.inline(F.array(kpi("cost_variance_pct", round2(variance * F.lit(100.0)))))),
+        summary.agg(F.inline(F.array(kpi("health_score", round2(F.avg("operational_health_score")))))),
+    ]
+    values = per_source[0]
+    for part in per_source[1:]:
+        values = values.unionByName(part)
+    v, name = F.col("value"), F.col("kpi_name")
+    target = status = None
+    for kpi, text, ok, alert in SCORECARD:
+        this = F.when(v.isNull(), "OFF_TARGET")
         if alert is not None:
-            status = status.when(alert(v), "ALERT")
-        status = status.when(ok(v), "ON_TARGET").otherwise("OFF_TARGET")
-        row = values[name].select(
-            F.lit(name).alias("kpi_name"), v.cast("double").alias("value"), F.lit(target).alias("target"),
-            status.alias("status"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+            this = this.when(alert(v), "ALERT")
+        this = this.when(ok(v), "ON_TARGET").otherwise("OFF_TARGET")
+        target = F.when(name == kpi, text) if target is None else target.when(name == kpi, text)
+        status = F.when(name == kpi, this) if status is None else status.when(name == kpi, this)
+    return values.select("kpi_name", v.cast("double").alias("value"), target.alias("target"), status.alias("status"))
 
 
 # ----------------------------------------------------------------------------- trends

@@ -289,7 +289,9 @@ def custom_rule_run(spark, base_dir, table: DataFrame | None = None, rules=None,
 
 
 def model_tests(spark, base_dir, as_of_date: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """The declared tests; both facts are stored once by ``checkpoint`` and read by every test that uses them."""
     fi, fs, dims = _facts(spark, base_dir)
+    fi, fs = fi.checkpoint(eager=True), fs.checkpoint(eager=True)
     return quality.model_tests(
         stage_inventory(spark, base_dir), stage_shipments(spark, base_dir), stage_procurement(spark, base_dir),
         fi, fs, kpis.operational_summary(fi, fs), dims["hospital"], as_of_date,
