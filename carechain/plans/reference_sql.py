@@ -694,6 +694,111 @@ left join supplier_snapshot v
 """
 
 
+# The shipment fact's rows after loading every UTC landing day in order (without the supplier key,
+# which needs the vendor code).
+_SHIPMENT_FACT = """
+shp_batch_ranked as (
+    select *, (landed_at at time zone 'UTC')::date as batch, row_number() over (
+        partition by (landed_at at time zone 'UTC')::date, shipment_id
+        order by actual_delivery_date desc nulls last, landed_at desc nulls last, quantity_shipped desc nulls last,
+                 shipment_cost desc nulls last, carrier desc nulls last) as rn
+    from shp_rows
+),
+shp_batch_staged as (
+    select upper(trim(shipment_id, ' ')) as sid, batch, landed_at, ship_date, actual_delivery_date,
+        upper(trim(hospital_id, ' ')) as hospital_id, quantity_shipped,
+        round(shipment_cost::decimal(38,10), 2)::decimal(12,2) as shipment_cost, actual_transit_days,
+        case when actual_delivery_date is null then null else delivery_delay_days <= 0 end as is_sla_met
+    from shp_batch_ranked
+    where rn = 1 and ship_date is not null and carrier is not null and carrier not in ('N/A', 'TBD', 'UNKNOWN')
+),
+shp_batch_one as (
+    select * exclude (rn2) from (
+        select *, row_number() over (partition by batch, sid
+            order by actual_delivery_date desc nulls last, landed_at desc nulls last,
+                     quantity_shipped desc nulls last, shipment_cost desc nulls last) as rn2
+        from shp_batch_staged) where rn2 = 1
+),
+shp_all_batches as (select distinct (landed_at at time zone 'UTC')::date as batch from shipment_feed),
+shp_marks as (
+    select b.batch,
+        coalesce(max(max(s.ship_date)) over (order by b.batch rows between unbounded preceding and 1 preceding),
+                 date '2006-01-01') as mark,
+        row_number() over (order by b.batch) = 1 as is_first
+    from shp_all_batches b left join shp_batch_one s on s.batch = b.batch group by b.batch
+),
+fact_shipments as (
+    select f.*, h.hospital_key from (
+        select s.*, row_number() over (partition by s.sid order by s.batch desc) as rn3
+        from shp_batch_one s join shp_marks m on m.batch = s.batch
+        where m.is_first or s.ship_date > m.mark
+    ) f
+    left join (select hospital_id, hospital_key from dim_hospital where is_active) h on h.hospital_id = f.hospital_id
+    where rn3 = 1
+)
+"""
+
+_DAILY_SIDES = """
+inv_side as (
+    select record_date as kpi_date, hospital_key, count(*) as total_skus,
+        count(*) filter (where stock_status = 'STOCKOUT') as stockout_count,
+        count(*) filter (where is_critical_shortage) as critical_shortage_count,
+        sum(quantity_on_hand) as total_units_on_hand, sum(inventory_value)::double as total_inventory_value,
+        round(100.0 * (count(*) - count(*) filter (where stock_status = 'STOCKOUT')) / count(*), 2)
+            as inventory_fill_rate_pct,
+        round(100.0 * count(*) filter (where stock_status = 'STOCKOUT') / count(*), 2) as stockout_pct
+    from fact_inventory group by record_date, hospital_key
+),
+ship_side as (
+    select ship_date as kpi_date, hospital_key, count(*) as total_shipments,
+        count(*) filter (where is_sla_met) as on_time_count, count(*) filter (where not is_sla_met) as delayed_count,
+        round(avg(actual_transit_days), 2) as avg_delivery_days,
+        round(100.0 * count(*) filter (where is_sla_met) / count(*), 2) as shipment_sla_pct,
+        sum(shipment_cost)::double as total_shipment_cost
+    from fact_shipments where actual_delivery_date is not null group by ship_date, hospital_key
+),
+summary as (
+    select coalesce(i.kpi_date, s.kpi_date) as kpi_date, coalesce(i.hospital_key, s.hospital_key) as hospital_key,
+        i.total_skus, i.stockout_count, i.critical_shortage_count, i.total_units_on_hand, i.total_inventory_value,
+        i.inventory_fill_rate_pct, i.stockout_pct, s.total_shipments, s.on_time_count, s.delayed_count,
+        s.avg_delivery_days, s.shipment_sla_pct, s.total_shipment_cost,
+        round(0.4 * coalesce(i.inventory_fill_rate_pct, 0) + 0.6 * coalesce(s.shipment_sla_pct, 0), 2)
+            as operational_health_score
+    from inv_side i full join ship_side s on i.kpi_date = s.kpi_date and i.hospital_key = s.hospital_key
+)
+"""
+
+_MARTS = (_INVENTORY_ROWS, _SHIPMENT_ROWS, _HOSPITAL_DIM, _PRODUCT_DIM, _SUPPLIER_HISTORY, _INVENTORY_FACT,
+          _SHIPMENT_FACT, _DAILY_SIDES)
+
+DAILY_SHIPMENT_SUMMARY = _with(*_MARTS) + "select * from ship_side"
+
+OPERATIONAL_SUMMARY = _with(*_MARTS) + "select * from summary"
+
+HOSPITAL_HEALTH_RANKING = _with(*_MARTS) + """
+, g as (select hospital_key, count(*) as days, round(avg(operational_health_score), 2) as avg_health_score,
+            min(operational_health_score) as min_health_score, max(operational_health_score) as max_health_score
+        from summary where hospital_key is not null group by hospital_key)
+select *, row_number() over (order by avg_health_score desc nulls last, hospital_key asc)::int as rank from g
+"""
+
+EXECUTIVE_CARDS = _with(*_MARTS) + """
+, i as (select count(*) as n, count(*) filter (where stock_status <> 'STOCKOUT') as in_stock,
+            count(*) filter (where is_critical_shortage) as shortages
+        from fact_inventory where date_trunc('month', record_date) = date '2024-12-01'),
+s as (select count(*) as n, count(*) filter (where is_sla_met) as on_time
+      from fact_shipments where actual_delivery_date is not null and date_trunc('month', ship_date) = date '2024-12-01'),
+c as (select case when i.n > 0 then round(100.0 * i.in_stock / i.n, 2) end as fill_rate_pct,
+             case when s.n > 0 then round(100.0 * s.on_time / s.n, 2) end as sla_pct,
+             case when i.n > 0 then i.shortages end as critical_shortages
+      from i, s)
+select fill_rate_pct, sla_pct, critical_shortages,
+    case when fill_rate_pct is null and sla_pct is null then null
+         else round(0.4 * coalesce(fill_rate_pct, 0) + 0.6 * coalesce(sla_pct, 0), 2) end as health_score
+from c
+"""
+
+
 def half_up(sql: str) -> str:
     """Rewrite every ``round(x, n)`` to round the decimal value of ``x`` half-up.
 
@@ -772,4 +877,8 @@ _STATEMENTS = {
         "daily_inventory_summary": DAILY_INVENTORY_SUMMARY,
         "late_rows_lost": LATE_ROWS_LOST,
         "inventory_supplier_as_of": INVENTORY_SUPPLIER_AS_OF,
+        "daily_shipment_summary": DAILY_SHIPMENT_SUMMARY,
+        "operational_summary": OPERATIONAL_SUMMARY,
+        "hospital_health_ranking": HOSPITAL_HEALTH_RANKING,
+        "executive_cards": EXECUTIVE_CARDS,
 }
