@@ -61,6 +61,22 @@ SHIPMENT_JOB = "shipment-curation"
 PROCUREMENT_JOB = "procurement-curation"
 
 
+def conform(df: DataFrame, rename: dict[str, str] | None = None, keep: list[str] | None = None,
+            drop: list[str] | None = None) -> DataFrame:
+    """Rename feed columns to the common model, then keep or drop columns.
+
+    Names absent from ``df`` are ignored, so one mapping serves feed versions
+    that add or lose columns.
+    """
+    have = set(df.columns)
+    out = df.withColumnsRenamed({k: v for k, v in (rename or {}).items() if k in have})
+    if keep is not None:
+        out = out.select(*[c for c in keep if c in set(out.columns)])
+    if drop:
+        out = out.drop(*[c for c in drop if c in set(out.columns)])
+    return out
+
+
 def stamp_run(df: DataFrame, ctx: RunContext) -> DataFrame:
     """Add the run columns ``etl_run_date``, ``etl_job_name`` and ``etl_load_ts``."""
     return df.withColumns(
