@@ -151,19 +151,17 @@ def top_urgent_skus(inv: DataFrame, k: int = 10, as_of_date: dt.date | None = No
     )
 
 
-def daily_fill_trend(spark: SparkSession, inv: DataFrame, days: int = 30,
-                     as_of: dt.date | None = None) -> DataFrame:
-    """Fill rate per day over the ``days`` days ending on the report day; empty days have NULL."""
-    end = as_of if as_of is not None else inv.select(F.max("record_date")).first()[0]
-    if end is None:
-        schema = "record_date date, sku_count bigint, fill_rate_pct double"
-        return spark.createDataFrame([], schema)
-    start = end - dt.timedelta(days=days - 1)
-    spine = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias("record_date")
-    )
+def daily_fill_trend(spark: SparkSession, inv: DataFrame, days: int = 30, as_of=None) -> DataFrame:
+    """Fill rate per day over the ``days`` days ending on the report day; empty days have NULL.
+
+    ``as_of`` is a date or a scalar Column; by default the latest record date of
+    ``inv``.  The plan stays lazy: the day spine is a ``sequence`` over that value.
+    """
+    end = _latest_day(inv, as_of)
+    start = F.date_sub(end, days - 1)
+    spine = spark.range(1).select(F.explode(F.sequence(start, end)).alias("record_date"))
     per_day = (
-        inv.where(F.col("record_date").between(F.lit(start), F.lit(end)))
+        inv.where(F.col("record_date").between(start, end))
         .groupBy("record_date")
         .agg(F.count(F.lit(1)).alias("sku_count"), fill_rate(inv).alias("fill_rate_pct"))
     )

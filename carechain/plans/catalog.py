@@ -397,7 +397,7 @@ def top_urgent_skus(spark, base_dir, k: int = 10) -> DataFrame:
 
 
 def daily_fill_trend(spark, base_dir, days: int = 30) -> DataFrame:
-    return reports.daily_fill_trend(spark, curated_inventory(spark, base_dir), days)
+    return reports.daily_fill_trend(spark, curated_inventory(spark, base_dir), days, _latest_day(spark, base_dir))
 
 
 def shortage_alerts(spark, base_dir) -> DataFrame:

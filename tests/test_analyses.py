@@ -88,3 +88,23 @@ def test_score_trend_matches_brute_force(spark, sf001):
     for k in want:
         assert got[k][:2] == want[k][:2]
         assert abs(got[k][2] - want[k][2]) <= 0.011, k
+
+
+def test_wide_layouts_hold_the_same_values(spark, sf001):
+    from carechain.operators import reports
+
+    matrix = catalog.hospital_category_matrix(spark, sf001)
+    cats = sorted(r[0] for r in matrix.select("category").distinct().collect() if r[0] is not None)
+    wide = reports.hospital_category_wide(matrix, cats)
+    long_vals = {(r["hospital_id"], r["category"]): r["fill_rate_pct"] for r in matrix.collect() if r["category"]}
+    for row in wide.collect():
+        for c in cats:
+            if (row["hospital_id"], c) in long_vals:
+                assert row[c] == long_vals[(row["hospital_id"], c)]
+    sla = catalog.sla_by_priority_month(spark, sf001)
+    sla_wide = reports.sla_by_priority_month_wide(sla)
+    assert set(sla_wide.columns) == {"month_start", "CRITICAL", "HIGH", "STANDARD", "LOW"}
+    pairs = {(r["month_start"], r["priority"]): r["sla_pct"] for r in sla.collect()}
+    for row in sla_wide.collect():
+        for p in ("CRITICAL", "HIGH", "STANDARD", "LOW"):
+            assert row[p] == pairs.get((row["month_start"], p))
