@@ -76,8 +76,9 @@ shp_valid as (
       and {_SHIP_DATE.format(c='scheduled_delivery_date')} is not null
 ),
 shp_typed as (
-    select id as shipment_id,
+    select id as shipment_id, vendor,
         upper(trim(vendor, ' ')) as supplier_name,
+        upper(trim(item_description, ' ')) as product_name,
         upper(trim(shipment_mode, ' ')) as carrier,
         upper(trim(product_group, ' ')) as product_group_raw,
         country as destination_country,
@@ -131,6 +132,15 @@ po_valid as (
 po_rows as (
     select 'PO-' || order_id::varchar as purchase_order_id, order_item_id,
         {_PROC_DATE.format(c='order_date_dateorders')} as order_date,
+        {_PROC_DATE.format(c='shipping_date_dateorders')} as ship_date,
+        'HOSP-' || upper(substr(regexp_replace(coalesce(customer_state, 'UNK'), '[^A-Za-z]', '', 'g'), 1, 4))
+            as hospital_id,
+        coalesce(department_name, 'UNKNOWN') as department_text,
+        upper(trim(product_name, ' ')) as product_name, product_price as unit_price,
+        days_for_shipment_scheduled as lead_time_days,
+        case shipping_mode when 'Same Day' then 'EXECUTIVE' when 'First Class' then 'DIRECTOR'
+             when 'Second Class' then 'MANAGER' else 'STANDARD' end as approval_level,
+        coalesce(late_delivery_risk = 0, false) as is_sla_met,
         upper(trim(coalesce(category_name, 'GENERAL'), ' ')) as category,
         order_item_quantity as quantity_ordered, order_item_total as total_order_value,
         round(order_item_total * 1.05, 2) as budget_amount,
@@ -799,6 +809,177 @@ from c
 """
 
 
+# Statements below call spark_hash(text): Spark's Murmur3 string hash, which a caller registers in DuckDB.
+_VENDOR_CODE = "'SUP-' || substr(abs(spark_hash({t})::bigint)::varchar, 1, 6)"
+
+_CODED = f"""
+coded_shipments as (
+    select *, case when vendor is null then null else {_VENDOR_CODE.format(t='vendor')} end as supplier_id,
+        case priority when 'CRITICAL' then 2 when 'HIGH' then 3 when 'STANDARD' then 5 when 'LOW' then 7 else 5 end
+            as sla_threshold_days
+    from curated_shipments
+),
+coded_delivered as (select * from coded_shipments where actual_delivery_date is not null),
+coded_procurement as (
+    select *, {_VENDOR_CODE.format(t='department_text')} as supplier_id from curated_procurement
+),
+reliability as (
+    select supplier_id, supplier_name, count(*) as total_shipments,
+        count(*) filter (where is_sla_met) as on_time_deliveries, avg(delivery_delay_days) as avg_delay_days,
+        avg(cost_per_unit) as avg_cost_per_unit, sum(freight_cost) as total_freight_cost,
+        round(100.0 * count(*) filter (where is_sla_met) / count(*), 2) as on_time_rate
+    from coded_delivered group by supplier_id, supplier_name
+),
+scored as (
+    select *, round(0.7 * on_time_rate + 0.3 * greatest(0, 100 - 10 * coalesce(avg_delay_days, 0)), 2)
+        as reliability_score
+    from reliability
+),
+supplier_kpis as (
+    select *, case when reliability_score >= 90 then 'PLATINUM' when reliability_score >= 75 then 'GOLD'
+                   when reliability_score >= 60 then 'SILVER' else 'WATCH_LIST' end as reliability_tier,
+        'SUPPLIER' as kpi_category, '2025-01-01' as etl_run_date
+    from scored
+)
+"""
+
+_SHIPMENT_COLUMNS = """shipment_id, supplier_id, supplier_name, hospital_id, destination_country, carrier, product_name,
+    product_group_raw, priority, sla_threshold_days, ship_date, expected_delivery_date, actual_delivery_date,
+    planned_transit_days, actual_transit_days, delivery_delay_days, is_sla_met, delivery_performance, is_critical,
+    quantity_shipped, shipment_cost, cost_per_unit, freight_cost"""
+
+CURATE_SHIPMENTS = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + f"""
+select {_SHIPMENT_COLUMNS}, '2025-01-01' as etl_run_date, 'shipment-curation' as etl_job_name,
+    timestamp '2025-01-02 00:00:00' as etl_load_ts
+from coded_shipments
+"""
+
+STAGE_SHIPMENTS = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + """
+select upper(trim(shipment_id, ' ')) as shipment_id, supplier_id, supplier_name, upper(trim(hospital_id, ' ')) as hospital_id,
+    upper(trim(destination_country, ' ')) as destination_country, ship_date, expected_delivery_date,
+    actual_delivery_date, priority, carrier, delivery_performance, product_name, product_group_raw as product_group,
+    quantity_shipped, shipment_cost::decimal(12,2) as shipment_cost, cost_per_unit::decimal(10,4) as cost_per_unit,
+    freight_cost::decimal(12,2) as freight_cost, planned_transit_days, actual_transit_days, delivery_delay_days,
+    sla_threshold_days, is_sla_met, is_critical, '2025-01-01' as etl_run_date,
+    timestamp '2025-01-02 00:00:00' as etl_load_ts
+from coded_shipments
+where shipment_id is not null and supplier_id is not null and ship_date is not null and carrier is not null
+  and carrier not in ('N/A', 'TBD', 'UNKNOWN')
+"""
+
+CURATE_PROCUREMENT = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + """
+select purchase_order_id, hospital_id, supplier_id, order_date, ship_date, product_name, category, quantity_ordered,
+    unit_price, total_order_value, budget_amount, cost_variance_pct, lead_time_days, po_status, approval_level,
+    is_sla_met, '2025-01-01' as etl_run_date, 'procurement-curation' as etl_job_name,
+    timestamp '2025-01-02 00:00:00' as etl_load_ts
+from coded_procurement
+"""
+
+STAGE_PROCUREMENT = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + """
+select purchase_order_id, hospital_id, supplier_id, product_name, category, order_date, ship_date, quantity_ordered,
+    unit_price::decimal(10,4) as unit_price, total_order_value::decimal(14,2) as total_order_value,
+    budget_amount::decimal(14,2) as budget_amount, cost_variance_pct::decimal(6,2) as cost_variance_pct,
+    lead_time_days, po_status, approval_level, is_sla_met, '2025-01-01' as etl_run_date,
+    timestamp '2025-01-02 00:00:00' as etl_load_ts
+from coded_procurement
+where purchase_order_id is not null and order_date is not null and quantity_ordered > 0
+"""
+
+FACT_PROCUREMENT = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED, _HOSPITAL_DIM, _PRODUCT_DIM,
+                         _SUPPLIER_HISTORY) + """
+, staged as (select * from coded_procurement
+             where purchase_order_id is not null and order_date is not null and quantity_ordered > 0),
+by_name as (select product_name, min(product_id) as product_id from dim_product
+            where product_name is not null group by product_name)
+select case when s.order_date between date '2006-01-01' and date '2030-12-31'
+            then (year(s.order_date) * 10000 + month(s.order_date) * 100 + day(s.order_date))::int end
+           as order_date_key,
+    sup.supplier_key, h.hospital_key, md5(n.product_id) as product_key, s.purchase_order_id, s.quantity_ordered,
+    s.unit_price::decimal(10,4) as unit_price, s.total_order_value::decimal(14,2) as total_order_value,
+    s.budget_amount::decimal(14,2) as budget_amount, s.cost_variance_pct::decimal(6,2) as cost_variance_pct,
+    s.lead_time_days::smallint as lead_time_days, s.po_status, s.approval_level, s.is_sla_met, s.order_date,
+    date '2025-01-01' as etl_run_date, timestamp '2025-01-02 00:00:00' as etl_load_ts
+from staged s
+left join (select supplier_id, md5(supplier_id || '-' || strftime(valid_from, '%Y-%m-%d %H:%M:%S')) as supplier_key
+           from supplier_snapshot where valid_to is null) sup on sup.supplier_id = s.supplier_id
+left join (select hospital_id, hospital_key from dim_hospital where is_active) h on h.hospital_id = s.hospital_id
+left join by_name n on n.product_name = s.product_name
+"""
+
+SUPPLIER_RELIABILITY = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + "select * from supplier_kpis"
+
+TIER_DISTRIBUTION = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + """
+select reliability_tier, count(*) as supplier_count from supplier_kpis group by reliability_tier
+"""
+
+SUPPLIER_CARDS = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + """
+select count(*) as supplier_count, round(avg(reliability_score), 2) as avg_score,
+    count(*) filter (where reliability_tier = 'WATCH_LIST') as watch_list_count,
+    round(avg(reliability_score), 2) >= 85 as target_met
+from supplier_kpis
+"""
+
+SUPPLIER_RANKING = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + """
+select * from (
+    select 'TOP' as side, row_number() over (order by reliability_score desc nulls last, supplier_id asc nulls last,
+                                             supplier_name asc nulls last)::int as rank,
+        supplier_id, supplier_name, reliability_score, reliability_tier from supplier_kpis) where rank <= 10
+union all
+select * from (
+    select 'BOTTOM' as side, row_number() over (order by reliability_score asc nulls last, supplier_id asc nulls last,
+                                                supplier_name asc nulls last)::int as rank,
+        supplier_id, supplier_name, reliability_score, reliability_tier from supplier_kpis) where rank <= 10
+"""
+
+WATCH_LIST = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + """
+select supplier_id, supplier_name, total_shipments, on_time_rate, reliability_score
+from supplier_kpis where reliability_tier = 'WATCH_LIST'
+"""
+
+SUPPLIER_CODE_COLLISIONS = f"""
+with t as (
+    select vendor as t from shipment_feed where vendor is not null
+    union select coalesce(department_name, 'UNKNOWN') from procurement_feed
+), p as (select distinct {_VENDOR_CODE.format(t='t')} as code, upper(trim(t, ' ')) as name from t)
+select 'CODE_SHARED' as kind, code as value, list_sort(list(name)) as members, count(*)::int as member_count
+from p group by code having count(*) >= 2
+union all
+select 'NAME_SPLIT', name, list_sort(list(code)), count(*)::int from p group by name having count(*) >= 2
+"""
+
+KPI_SCORECARD = _with(*_MARTS, _PROCUREMENT_ROWS, _CODED) + """
+, v as (
+    select 'fill_rate' as kpi_name,
+        round(100.0 * count(*) filter (where stock_status <> 'STOCKOUT') / count(*), 2) as value
+    from curated_inventory
+    union all select 'stockout_pct', round(100.0 * count(*) filter (where stock_status = 'STOCKOUT') / count(*), 2)
+    from curated_inventory
+    union all select 'sla_pct', round(100.0 * count(*) filter (where is_sla_met) / count(*), 2) from delivered
+    union all select 'avg_delivery_days', round(avg(actual_transit_days), 2) from delivered
+    union all select 'avg_reliability', round(avg(reliability_score), 2) from supplier_kpis
+    union all select 'cost_variance_pct',
+        round(100.0 * (sum(total_order_value) - sum(budget_amount)) / sum(budget_amount), 2) from curated_procurement
+    union all select 'health_score', round(avg(operational_health_score), 2) from summary
+)
+select kpi_name, value,
+    case kpi_name when 'fill_rate' then '>= 95' when 'stockout_pct' then '<= 2' when 'sla_pct' then '>= 90'
+         when 'avg_delivery_days' then '<= 5' when 'avg_reliability' then '>= 85' when 'cost_variance_pct' then '-5 to 5'
+         else '>= 88' end as target,
+    case when value is null then 'OFF_TARGET'
+         when kpi_name = 'fill_rate' and value < 90 then 'ALERT'
+         when kpi_name = 'cost_variance_pct' and value > 10 then 'ALERT'
+         when kpi_name = 'fill_rate' and value >= 95 then 'ON_TARGET'
+         when kpi_name = 'stockout_pct' and value <= 2 then 'ON_TARGET'
+         when kpi_name = 'sla_pct' and value >= 90 then 'ON_TARGET'
+         when kpi_name = 'avg_delivery_days' and value <= 5 then 'ON_TARGET'
+         when kpi_name = 'avg_reliability' and value >= 85 then 'ON_TARGET'
+         when kpi_name = 'cost_variance_pct' and value between -5 and 5 then 'ON_TARGET'
+         when kpi_name = 'health_score' and value >= 88 then 'ON_TARGET'
+         else 'OFF_TARGET' end as status
+from v
+"""
+
+
 def half_up(sql: str) -> str:
     """Rewrite every ``round(x, n)`` to round the decimal value of ``x`` half-up.
 
@@ -831,10 +1012,31 @@ def half_up(sql: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    """Query name to DuckDB statement."""
+    """Query name to DuckDB statement, for statements that need nothing beyond DuckDB."""
     return {name: half_up(sql) for name, sql in _STATEMENTS.items()}
 
 
+def hashed_statements() -> dict[str, str]:
+    """Statements that call ``spark_hash(text)``, which the caller registers in DuckDB."""
+    return {name: half_up(sql) for name, sql in _HASHED.items()}
+
+
+_HASHED = {
+    "curate_shipments": CURATE_SHIPMENTS,
+    "stage_shipments": STAGE_SHIPMENTS,
+    "curate_procurement": CURATE_PROCUREMENT,
+    "stage_procurement": STAGE_PROCUREMENT,
+    "fact_procurement": FACT_PROCUREMENT,
+    "supplier_reliability": SUPPLIER_RELIABILITY,
+    "tier_distribution": TIER_DISTRIBUTION,
+    "supplier_cards": SUPPLIER_CARDS,
+    "supplier_ranking": SUPPLIER_RANKING,
+    "watch_list": WATCH_LIST,
+    "supplier_code_collisions": SUPPLIER_CODE_COLLISIONS,
+    "kpi_scorecard": KPI_SCORECARD,
+}
+
+
 _STATEMENTS = {
         "inventory_quarantine": INVENTORY_QUARANTINE,
         "shipment_quarantine": SHIPMENT_QUARANTINE,

@@ -6,18 +6,28 @@ import duckdb
 import pytest
 
 from carechain.plans import catalog
-from carechain.plans.reference_sql import statements
+from carechain.plans.reference_sql import hashed_statements, statements
 from tests.compare import same_rows
+from tests.spark_hash import spark_hash
 
 TABLES = ["inventory_feed", "shipment_feed", "procurement_feed", "supplier_feed", "hospital_feed", "product_feed",
           "category_cogs", "report_grants"]
 
-QUERY_FUNCTIONS = {"curate_inventory": catalog.curated_inventory}
+QUERY_FUNCTIONS = {
+    "curate_inventory": catalog.curated_inventory,
+    "curate_shipments": catalog.curated_shipments,
+    "curate_procurement": catalog.curated_procurement,
+}
+
+
+def _hash_text(text):
+    return spark_hash(text)
 
 
 def _duck(base: str, sql: str):
     con = duckdb.connect()
     con.execute("set TimeZone = 'UTC'")
+    con.create_function("spark_hash", _hash_text, ["VARCHAR"], "INTEGER", null_handling="special")
     for t in TABLES:
         con.execute(f"create view {t} as select * from read_parquet('{base}/{t}.parquet')")
     return con.execute(sql).df()
@@ -30,3 +40,12 @@ def test_query_matches_reference_sql(spark, sf001, name):
     want = _duck(sf001, statements()[name])
     ok, why = same_rows(got, want)
     assert ok, f"{name}: {why}"
+
+
+@pytest.mark.parametrize("name", sorted(hashed_statements()))
+def test_vendor_coded_query_matches_reference_sql(spark, sf001, name):
+    fn = QUERY_FUNCTIONS.get(name) or getattr(catalog, name)
+    got = fn(spark, sf001).toPandas()
+    want = _duck(sf001, hashed_statements()[name])
+    ok, why = same_rows(got, want)
+    assert ok, f"{name}: {why}"
