@@ -342,3 +342,49 @@ def supplier_score_trend(ship: DataFrame) -> DataFrame:
         "reliability_tier", round2(F.col("reliability_score") - prev).alias("score_change"),
         F.lag("reliability_tier").over(w).alias("previous_tier"),
     )
+
+
+def delivery_delay_profile(ship: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Delay of delivered shipments per destination country and priority: mean, median, 90th percentile, late share.
+
+    Percentiles come from ``percentile_approx``, a mergeable sketch of bounded
+    size per group, so a destination holding a third of all shipments never has
+    its values collected in one place.  With ``accuracy`` above a group's row
+    count the result is the exact lower percentile.
+    """
+    d = delivered(ship).where(F.col("delivery_delay_days").isNotNull())
+    delay = F.col("delivery_delay_days")
+    g = d.groupBy(F.upper(F.trim("destination_country")).alias("destination_country"), "priority").agg(
+        F.count(F.lit(1)).alias("delivered"),
+        round2(F.avg(delay)).alias("avg_delay_days"),
+        F.percentile_approx(delay, 0.5, accuracy).alias("p50_delay_days"),
+        F.percentile_approx(delay, 0.9, accuracy).alias("p90_delay_days"),
+        count_where(delay > 0).alias("_late"),
+    )
+    return g.select(
+        "destination_country", "priority", "delivered", "avg_delay_days", "p50_delay_days", "p90_delay_days",
+        pct("_late", "delivered").alias("late_pct"),
+    )
+
+
+def procurement_lead_time(raw_valid_lines: DataFrame) -> DataFrame:
+    """Scheduled against real shipping days of valid order lines, per shipping mode and buying department.
+
+    Input is the validated procurement feed; repeated copies of a line count once.
+    """
+    lines = raw_valid_lines.dropDuplicates(["order_item_id"])
+    real, sched = F.col("days_for_shipping_real"), F.col("days_for_shipment_scheduled")
+    g = lines.groupBy(
+        F.upper(F.trim("shipping_mode")).alias("shipping_mode"), F.upper(F.trim("department_name")).alias("department")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        round2(F.avg(sched)).alias("avg_scheduled_days"),
+        round2(F.avg(real)).alias("avg_real_days"),
+        round2(F.avg(real - sched)).alias("avg_slip_days"),
+        count_where(real > sched).alias("_late"),
+        F.count(real - sched).alias("_known"),
+    )
+    return g.select(
+        "shipping_mode", "department", "lines", "avg_scheduled_days", "avg_real_days", "avg_slip_days",
+        pct("_late", "_known").alias("late_pct"),
+    )

@@ -509,3 +509,14 @@ def supplier_score_trend(spark, base_dir) -> DataFrame:
 
 def stockout_streaks(spark, base_dir) -> DataFrame:
     return reports.stockout_streaks(curated_inventory(spark, base_dir))
+
+
+def delivery_delay_profile(spark, base_dir) -> DataFrame:
+    return kpis.delivery_delay_profile(curated_shipments(spark, base_dir))
+
+
+def procurement_lead_time(spark, base_dir) -> DataFrame:
+    from carechain.operators.validation import split_valid
+
+    valid, _ = split_valid(_feed(spark, base_dir, "procurement_feed"), procurement_checks())
+    return kpis.procurement_lead_time(valid)

@@ -980,6 +980,21 @@ from v
 """
 
 
+PROCUREMENT_LEAD_TIME = """
+with v as (
+    select * from procurement_feed
+    where order_id is not null and product_name is not null and coalesce(order_item_quantity > 0, true)
+), lines as (select distinct on (order_item_id) * from v)
+select upper(trim(shipping_mode, ' ')) as shipping_mode, upper(trim(department_name, ' ')) as department,
+    count(*) as lines, round(avg(days_for_shipment_scheduled), 2) as avg_scheduled_days,
+    round(avg(days_for_shipping_real), 2) as avg_real_days,
+    round(avg(days_for_shipping_real - days_for_shipment_scheduled), 2) as avg_slip_days,
+    round(100.0 * count(*) filter (where days_for_shipping_real > days_for_shipment_scheduled)
+          / nullif(count(days_for_shipping_real - days_for_shipment_scheduled), 0), 2) as late_pct
+from lines group by all
+"""
+
+
 def half_up(sql: str) -> str:
     """Rewrite every ``round(x, n)`` to round the decimal value of ``x`` half-up.
 
@@ -1083,4 +1098,5 @@ _STATEMENTS = {
         "operational_summary": OPERATIONAL_SUMMARY,
         "hospital_health_ranking": HOSPITAL_HEALTH_RANKING,
         "executive_cards": EXECUTIVE_CARDS,
+        "procurement_lead_time": PROCUREMENT_LEAD_TIME,
 }

@@ -108,3 +108,29 @@ def test_wide_layouts_hold_the_same_values(spark, sf001):
     for row in sla_wide.collect():
         for p in ("CRITICAL", "HIGH", "STANDARD", "LOW"):
             assert row[p] == pairs.get((row["month_start"], p))
+
+
+def _lower_percentile(values, p):
+    values = sorted(values)
+    n = len(values)
+    for v in values:
+        if sum(1 for x in values if x <= v) >= p * n:
+            return v
+    return values[-1]
+
+
+def test_delay_profile_matches_exact_percentiles(spark, sf001):
+    ship = catalog.curated_shipments(spark, sf001).where(
+        "actual_delivery_date is not null and delivery_delay_days is not null")
+    groups = defaultdict(list)
+    for r in ship.select("destination_country", "priority", "delivery_delay_days").collect():
+        key = (r[0].strip(" ").upper() if r[0] is not None else None, r[1])
+        groups[key].append(r[2])
+    got = {(r["destination_country"], r["priority"]): r for r in catalog.delivery_delay_profile(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        row = got[key]
+        assert row["delivered"] == len(vals)
+        assert row["p50_delay_days"] == _lower_percentile(vals, 0.5)
+        assert row["p90_delay_days"] == _lower_percentile(vals, 0.9)
+        assert abs(row["avg_delay_days"] - sum(vals) / len(vals)) <= 0.006
