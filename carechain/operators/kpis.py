@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carechain.functions import rules
 from carechain.functions.dates import month_start
 from carechain.functions.metrics import count_where, pct, ratio, round2
+from carechain.operators.joins import bounded_broadcast
 
 
 def _stamp(df: DataFrame, category: str, run_date: str) -> DataFrame:
@@ -255,7 +256,7 @@ def delayed_trend(ship: DataFrame) -> DataFrame:
 def life_critical_shortages(inv: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Daily shortage count and stockout % of life-critical products; the target is zero."""
     critical = dim_product.where(F.col("is_critical")).select("product_id")
-    rows = inv.join(critical, "product_id", "left_semi")
+    rows = inv.join(bounded_broadcast(critical), "product_id", "left_semi")
     agg = rows.groupBy("record_date").agg(
         F.count(F.lit(1)).alias("critical_rows"),
         count_where(F.col("stock_status").isin("STOCKOUT", "CRITICAL_LOW")).alias("shortage_count"),

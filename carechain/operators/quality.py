@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from carechain.functions import rules as br
 from carechain.functions.metrics import count_where
+from carechain.operators.joins import bounded_broadcast
 
 RULE_TYPES = ("NULL_CHECK", "DUPLICATE", "RANGE", "ACCEPTED_VALUES", "FRESHNESS")
 
@@ -200,8 +201,8 @@ def duplicate_keys(df: DataFrame, col: str, model: str) -> DataFrame:
 
 def orphans(child: DataFrame, col: str, parent: DataFrame, field_: str) -> DataFrame:
     """Non-NULL foreign keys without a parent row, with the number of child rows."""
-    keys = parent.select(F.col(field_).alias(col)).where(F.col(col).isNotNull())
-    missing = child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
+    keys = parent.select(F.col(field_).alias(col)).where(F.col(col).isNotNull()).distinct()
+    missing = child.where(F.col(col).isNotNull()).join(bounded_broadcast(keys), col, "left_anti")
     return missing.groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
 
 
