@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INVENTORY_SCHEMA = T.StructType(
@@ -127,9 +128,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Header CSV bound to a fixed schema by position; malformed numbers become NULL."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType, landed: bool = True) -> DataFrame:
+    """Header CSV bound to a fixed schema by position; malformed numbers become NULL.
+
+    With ``landed``, each row gets ``landed_at``: the modification time of the
+    file it came from, which is when the file reached the raw zone.
+    """
+    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    if landed and "landed_at" not in schema.fieldNames():
+        df = df.select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
+    return df
 
 
 def normalize_header(name: str) -> str:
@@ -142,7 +150,10 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_header(c) for c in df.columns])
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with inferred types and normalised column names."""
+def read_inferred_csv(spark: SparkSession, path: str, landed: bool = True) -> DataFrame:
+    """Header CSV with inferred types and normalised column names, plus ``landed_at`` as above."""
     raw = spark.read.option("header", True).option("inferSchema", True).csv(path)
-    return normalize_headers(raw)
+    df = normalize_headers(raw)
+    if landed and "landed_at" not in df.columns:
+        df = df.select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
+    return df

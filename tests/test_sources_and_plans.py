@@ -17,10 +17,11 @@ def test_fixed_schema_csv_binds_by_position_and_nulls_bad_numbers(spark, scratch
         f.write("i1,gauze,ppe,h1,s1,12,10,5,1.5,2024-06-01,2024-06-15\n")
         f.write("i2,mask,ppe,h1,s1,twelve,10,5,1.5,2024-06-01,06/15/2024\n")
     raw = read_feed_csv(spark, path, INVENTORY_SCHEMA)
-    assert raw.columns == [f.name for f in INVENTORY_SCHEMA.fields]
+    assert raw.columns == [f.name for f in INVENTORY_SCHEMA.fields] + ["landed_at"]
     rows = {r["item_id"]: r["quantity_on_hand"] for r in raw.collect()}
     assert rows == {"i1": 12, "i2": None}
-    curated = curate_inventory(raw.withColumn("landed_at", F.current_timestamp())).collect()
+    assert raw.where("landed_at is null").count() == 0
+    curated = curate_inventory(raw).collect()
     assert {r["inventory_id"] for r in curated} == {"I1-H1-20240615", "I2-H1-20240615"}
 
 
@@ -35,7 +36,8 @@ def test_inferred_csv_normalises_headers(spark, scratch):
         f.write("7,1,6/12/2024 22:16,COMPLETE,2,100.0,50.0,mask,ppe,Central,Texas,Same Day,3,0\n")
     raw = read_inferred_csv(spark, path)
     assert "days_for_shipment_scheduled" in raw.columns
-    feed = raw.withColumn("landed_at", F.current_timestamp())
+    assert "landed_at" in raw.columns
+    feed = raw
     for c in ("shipping_date_dateorders",):
         feed = feed.withColumn(c, F.lit(None).cast("string"))
     row = curate_procurement(feed).collect()[0]
