@@ -90,16 +90,25 @@ def stamp_run(df: DataFrame, ctx: RunContext) -> DataFrame:
 
 # ----------------------------------------------------------------------------- inventory
 
+# Re-sent rows can agree on the whole documented choice rule and still differ elsewhere.  Each
+# rule ends with every curated column, greatest first, so the choice is a total order and every
+# run, the per-landing loads and the stream keep the same row.  The vendor code comes last
+# among shipment columns: it only separates versions whose vendor text differs in case or padding.
+INVENTORY_TIEBREAK = [c for c in INVENTORY_COLUMNS if not c.startswith("etl_")]
+SHIPMENT_TIEBREAK = [c for c in SHIPMENT_COLUMNS if c != "supplier_id" and not c.startswith("etl_")] + ["supplier_id"]
+
+
+def _rest(columns: list[str]) -> list[Column]:
+    return [F.col(c).desc_nulls_last() for c in columns]
+
+
 def inventory_order() -> list[Column]:
     """Choice among rows of one ``inventory_id``: freshest restock, latest landing, most stock."""
     return [
         F.col("days_since_restock").asc_nulls_last(),
         F.col("landed_at").desc_nulls_last(),
         F.col("quantity_on_hand").desc_nulls_last(),
-        F.col("unit_cost").desc_nulls_last(),
-        F.col("supplier_id").desc_nulls_last(),
-        F.col("product_name").desc_nulls_last(),
-        F.col("category").desc_nulls_last(),
+        *_rest(INVENTORY_TIEBREAK),
     ]
 
 
@@ -166,9 +175,7 @@ def shipment_order() -> list[Column]:
     return [
         F.col("actual_delivery_date").desc_nulls_last(),
         F.col("landed_at").desc_nulls_last(),
-        F.col("quantity_shipped").desc_nulls_last(),
-        F.col("shipment_cost").desc_nulls_last(),
-        F.col("carrier").desc_nulls_last(),
+        *_rest(SHIPMENT_TIEBREAK),
     ]
 
 

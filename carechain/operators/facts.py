@@ -121,8 +121,10 @@ def shipment_batches(raw: DataFrame, ctx: RunContext) -> DataFrame:
     rows = shipment_rows(valid).withColumn(BATCH, utc_day("landed_at"))
     curated = keep_first(rows, [BATCH, "shipment_id"], shipment_order())
     staged = stage_shipments(stamp_run(curated, ctx), keep=(BATCH, "landed_at"))
-    order = [F.col("actual_delivery_date").desc_nulls_last(), F.col("landed_at").desc_nulls_last(),
-             F.col("quantity_shipped").desc_nulls_last(), F.col("shipment_cost").desc_nulls_last()]
+    rest = [F.col(c).desc_nulls_last() for c in staged.columns
+            if c not in (BATCH, "landed_at", "actual_delivery_date", "supplier_id") and not c.startswith("etl_")]
+    rest.append(F.col("supplier_id").desc_nulls_last())
+    order = [F.col("actual_delivery_date").desc_nulls_last(), F.col("landed_at").desc_nulls_last(), *rest]
     return keep_first(staged, [BATCH, "shipment_id"], order).drop("landed_at")
 
 

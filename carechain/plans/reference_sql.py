@@ -49,8 +49,7 @@ inv_ranked as (
     select *, row_number() over (
         partition by inventory_id
         order by days_since_restock asc nulls last, landed_at desc nulls last, quantity_on_hand desc nulls last,
-                 unit_cost desc nulls last, supplier_id desc nulls last, product_name desc nulls last,
-                 category desc nulls last) as rn
+                 inventory_id desc nulls last, product_id desc nulls last, hospital_id desc nulls last, supplier_id desc nulls last, product_name desc nulls last, category desc nulls last, quantity_on_hand desc nulls last, reorder_level desc nulls last, safety_stock desc nulls last, unit_cost desc nulls last, last_restocked_dt desc nulls last, record_date desc nulls last, stock_status desc nulls last, days_since_restock desc nulls last, inventory_value desc nulls last, stock_status in ('STOCKOUT', 'CRITICAL_LOW') desc nulls last) as rn
     from inv_rows
 ),
 curated_inventory as (
@@ -103,12 +102,22 @@ shp_rows as (
         (actual_delivery_date - expected_delivery_date)::int as delivery_delay_days
     from shp_typed
 ),
+shp_ordered as (
+    select *,
+        case priority when 'CRITICAL' then 2 when 'HIGH' then 3 when 'STANDARD' then 5 when 'LOW' then 7 else 5 end
+            as sla_days,
+        case when actual_delivery_date is null then null else delivery_delay_days <= 0 end as sla_met,
+        case when actual_delivery_date is null then 'IN_TRANSIT' when delivery_delay_days < 0 then 'EARLY'
+             when delivery_delay_days = 0 then 'ON_TIME' when delivery_delay_days between 1 and 2 then 'SLIGHTLY_LATE'
+             else 'SIGNIFICANTLY_LATE' end as performance
+    from shp_rows
+),
 shp_ranked as (
     select *, row_number() over (
         partition by shipment_id
-        order by actual_delivery_date desc nulls last, landed_at desc nulls last, quantity_shipped desc nulls last,
-                 shipment_cost desc nulls last, carrier desc nulls last) as rn
-    from shp_rows
+        order by actual_delivery_date desc nulls last, landed_at desc nulls last,
+                 shipment_id desc nulls last, supplier_name desc nulls last, hospital_id desc nulls last, destination_country desc nulls last, carrier desc nulls last, product_name desc nulls last, product_group_raw desc nulls last, priority desc nulls last, sla_days desc nulls last, ship_date desc nulls last, expected_delivery_date desc nulls last, actual_delivery_date desc nulls last, planned_transit_days desc nulls last, actual_transit_days desc nulls last, delivery_delay_days desc nulls last, sla_met desc nulls last, performance desc nulls last, is_critical desc nulls last, quantity_shipped desc nulls last, shipment_cost desc nulls last, cost_per_unit desc nulls last, freight_cost desc nulls last) as rn
+    from shp_ordered
 ),
 curated_shipments as (
     select *,
@@ -600,8 +609,7 @@ inv_batch_ranked as (
     select *, (landed_at at time zone 'UTC')::date as batch, row_number() over (
         partition by (landed_at at time zone 'UTC')::date, inventory_id
         order by days_since_restock asc nulls last, landed_at desc nulls last, quantity_on_hand desc nulls last,
-                 unit_cost desc nulls last, supplier_id desc nulls last, product_name desc nulls last,
-                 category desc nulls last) as rn
+                 inventory_id desc nulls last, product_id desc nulls last, hospital_id desc nulls last, supplier_id desc nulls last, product_name desc nulls last, category desc nulls last, quantity_on_hand desc nulls last, reorder_level desc nulls last, safety_stock desc nulls last, unit_cost desc nulls last, last_restocked_dt desc nulls last, record_date desc nulls last, stock_status desc nulls last, days_since_restock desc nulls last, inventory_value desc nulls last, stock_status in ('STOCKOUT', 'CRITICAL_LOW') desc nulls last) as rn
     from inv_rows
 ),
 inv_batch_staged as (
@@ -710,23 +718,34 @@ _SHIPMENT_FACT = """
 shp_batch_ranked as (
     select *, (landed_at at time zone 'UTC')::date as batch, row_number() over (
         partition by (landed_at at time zone 'UTC')::date, shipment_id
-        order by actual_delivery_date desc nulls last, landed_at desc nulls last, quantity_shipped desc nulls last,
-                 shipment_cost desc nulls last, carrier desc nulls last) as rn
-    from shp_rows
+        order by actual_delivery_date desc nulls last, landed_at desc nulls last,
+                 shipment_id desc nulls last, supplier_name desc nulls last, hospital_id desc nulls last, destination_country desc nulls last, carrier desc nulls last, product_name desc nulls last, product_group_raw desc nulls last, priority desc nulls last, sla_days desc nulls last, ship_date desc nulls last, expected_delivery_date desc nulls last, actual_delivery_date desc nulls last, planned_transit_days desc nulls last, actual_transit_days desc nulls last, delivery_delay_days desc nulls last, sla_met desc nulls last, performance desc nulls last, is_critical desc nulls last, quantity_shipped desc nulls last, shipment_cost desc nulls last, cost_per_unit desc nulls last, freight_cost desc nulls last) as rn
+    from shp_ordered
 ),
 shp_batch_staged as (
-    select upper(trim(shipment_id, ' ')) as sid, batch, landed_at, ship_date, actual_delivery_date,
-        upper(trim(hospital_id, ' ')) as hospital_id, quantity_shipped,
-        round(shipment_cost::decimal(38,10), 2)::decimal(12,2) as shipment_cost, actual_transit_days,
-        case when actual_delivery_date is null then null else delivery_delay_days <= 0 end as is_sla_met
+    select upper(trim(shipment_id, ' ')) as sid, batch, landed_at, upper(trim(supplier_name, ' ')) as supplier_name,
+        upper(trim(hospital_id, ' ')) as hospital_id, upper(trim(destination_country, ' ')) as destination_country,
+        ship_date, expected_delivery_date, actual_delivery_date, priority, carrier, performance, product_name,
+        product_group_raw, quantity_shipped,
+        round(shipment_cost::decimal(38,10), 2)::decimal(12,2) as shipment_cost,
+        round(cost_per_unit::decimal(38,10), 4)::decimal(10,4) as cost_per_unit,
+        round(freight_cost::decimal(38,10), 2)::decimal(12,2) as freight_cost,
+        planned_transit_days, actual_transit_days, delivery_delay_days, sla_days, sla_met as is_sla_met, is_critical
     from shp_batch_ranked
     where rn = 1 and ship_date is not null and carrier is not null and carrier not in ('N/A', 'TBD', 'UNKNOWN')
 ),
 shp_batch_one as (
     select * exclude (rn2) from (
         select *, row_number() over (partition by batch, sid
-            order by actual_delivery_date desc nulls last, landed_at desc nulls last,
-                     quantity_shipped desc nulls last, shipment_cost desc nulls last) as rn2
+            order by actual_delivery_date desc nulls last, landed_at desc nulls last, sid desc nulls last,
+                     supplier_name desc nulls last, hospital_id desc nulls last, destination_country desc nulls last,
+                     ship_date desc nulls last, expected_delivery_date desc nulls last, priority desc nulls last,
+                     carrier desc nulls last, performance desc nulls last, product_name desc nulls last,
+                     product_group_raw desc nulls last, quantity_shipped desc nulls last,
+                     shipment_cost desc nulls last, cost_per_unit desc nulls last, freight_cost desc nulls last,
+                     planned_transit_days desc nulls last, actual_transit_days desc nulls last,
+                     delivery_delay_days desc nulls last, sla_days desc nulls last, is_sla_met desc nulls last,
+                     is_critical desc nulls last) as rn2
         from shp_batch_staged) where rn2 = 1
 ),
 shp_all_batches as (select distinct (landed_at at time zone 'UTC')::date as batch from shipment_feed),

@@ -49,3 +49,19 @@ def test_vendor_coded_query_matches_reference_sql(spark, sf001, name):
     want = _duck(sf001, hashed_statements()[name])
     ok, why = same_rows(got, want)
     assert ok, f"{name}: {why}"
+
+
+ODD_NAMES = sorted(statements()) + sorted(hashed_statements())
+
+
+@pytest.mark.parametrize("name", ODD_NAMES)
+def test_query_matches_reference_sql_on_odd_tables(spark, data_root, name):
+    odd = data_root / "odd"
+    if not odd.exists():
+        pytest.skip("no odd tables beside the scale folders")
+    sql = statements().get(name) or hashed_statements()[name]
+    fn = QUERY_FUNCTIONS.get(name) or getattr(catalog, name)
+    got = fn(spark, str(odd)).toPandas()
+    want = _duck(str(odd), sql)
+    ok, why = same_rows(got, want)
+    assert ok, f"{name}: {why}"
