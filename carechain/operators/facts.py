@@ -133,10 +133,12 @@ def landing_days(raw: DataFrame) -> DataFrame:
 
 
 def load_inventory_fact(raw: DataFrame, dims: dict, ctx: RunContext, lookback_days: int = 0) -> DataFrame:
-    """Final inventory fact after loading every landing day in order (record-date watermark)."""
-    final = replay_landings(
-        inventory_batches(raw, ctx), ["inventory_id"], "record_date", lookback_days, batches=landing_days(raw)
-    )
+    """Final inventory fact after loading every landing day in order (record-date watermark).
+
+    An empty target takes every row, so a landing day whose rows were all
+    rejected changes nothing and the landing days need not be listed apart.
+    """
+    final = replay_landings(inventory_batches(raw, ctx), ["inventory_id"], "record_date", lookback_days)
     return inventory_fact(final, dims["hospital"], dims["product"], dims["supplier"], ctx.load_time)
 
 
