@@ -1,0 +1,117 @@
+"""Exact counts of word n-grams over a whole corpus, and the bounded table of those that are frequent.
+
+Tasks count the n-grams of their texts in bulk and pass on packed arrays instead of a row for each n-gram.  An n-gram
+is kept when it makes up more than a given share of all, so the table that later steps send to every task has a
+fixed largest size however large the corpus is; all others count as equally rare.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from carechain.llm.words import Words, slices, text_words
+
+#: N-grams that are kept at most.
+KEPT = 1 << 20
+#: Text bytes whose n-grams are added up at once.
+PART_BYTES = 32 << 20
+#: N-grams that a task holds before it passes their counts on.
+HELD = 2_000_000
+_LOW = np.uint64(0xFFFFFFFF)
+
+
+def coded(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Short form of n-gram hashes: the part that counts the n-gram, and 32 more bits."""
+    return ((hashes >> np.uint64(32)) % np.uint64(parts)) << np.uint64(32) | hashes & _LOW
+
+
+def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, with the sums of their counts (one column or several)."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(counts[order], starts, axis=0)
+
+
+@dataclass(frozen=True)
+class Frequent:
+    """Frequent n-grams by code, their counts (all, and in marked texts), and sums over the corpus."""
+
+    codes: np.ndarray
+    counts: np.ndarray
+    parts: int
+    least: int  # n-grams that are not listed occur this often at most
+    texts: int
+    total: np.ndarray  # of all n-grams counted, also the rare ones
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Place of each n-gram in ``codes`` and ``counts``, or -1."""
+        if not len(self.codes):
+            return np.full(len(hashes), -1)
+        codes = coded(hashes, self.parts)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, at, -1)
+
+
+def count_ngrams(docs: DataFrame, ngrams: Callable[[Words], Words], marked: Column, per_word: int = 1, kept: int = KEPT) -> Frequent:
+    """Count the hashes that ``ngrams`` makes of the words of each ``text``; those of ``marked`` texts also count apart.
+
+    ``ngrams`` makes at most ``per_word`` of each word.  A word and what parts it from the next take two bytes or more,
+    so of a text size that is known beforehand no more than ``kept`` n-grams can pass the bound.
+    """
+    size = docs.select(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    parts, least = size[1] // PART_BYTES + 1, max(1, per_word * size[1] // (2 * kept))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, marks, held = [], [], 0
+
+        def packed() -> pa.RecordBatch:
+            ones = np.stack([np.ones(held, np.int64), np.concatenate(marks)], axis=1)
+            keys, counts = added_up(np.concatenate(codes), ones)
+            owner = (keys >> np.uint64(32)).astype(np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(owner)) + 1).tolist(), len(keys)]
+            low, counts = (keys & _LOW).astype("<u4"), counts.astype("<u4")
+            columns = {"part": pa.array(owner[cuts[:-1]])}
+            for name, values in (("keys", low), ("n", counts[:, 0]), ("marked", counts[:, 1])):
+                columns[name] = pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+            return pa.RecordBatch.from_pydict(columns)
+
+        for batch in batches:
+            chosen = batch.column("marked").fill_null(False).to_numpy(zero_copy_only=False).astype(np.int64)
+            row = 0
+            for texts in slices(batch.column("text")):
+                found = ngrams(text_words(texts))
+                codes.append(coded(found.hashes, parts))
+                marks.append(chosen[row : row + len(texts)][found.rows()])
+                row, held = row + len(texts), held + len(found.hashes)
+                if held >= HELD:
+                    yield packed()
+                    codes, marks, held = [], [], 0
+        if held:
+            yield packed()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        keys, *counts = (np.frombuffer(b"".join(table[c].to_pylist()), "<u4") for c in ("keys", "n", "marked"))
+        keys, counts = added_up(keys, np.stack(counts, axis=1).astype(np.int64))
+        often = counts[:, 0] > least
+        codes = (table["part"][0].as_py() << 32) + keys[often].astype(np.int64)
+        counts = np.concatenate([counts.sum(0, keepdims=True), counts[often]])  # the first row has the part's sums
+        columns = [np.concatenate([[-1], codes]), *counts.T]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["code", "n", "marked"])
+
+    texts = docs.select("text", marked.alias("marked"))
+    rows = texts.mapInArrow(tally, "part long, keys binary, n binary, marked binary")
+    table = rows.groupBy("part").applyInArrow(merge, "code long, n long, marked long").toArrow()
+    codes, n, of_marked = (table[c].to_numpy().astype(np.int64) for c in ("code", "n", "marked"))
+    sums, order = codes < 0, np.argsort(codes)[(codes < 0).sum() :]
+    counts = np.stack([n, of_marked], axis=1)
+    return Frequent(codes[order].astype(np.uint64), counts[order], parts, least, size[0], counts[sums].sum(0))

@@ -26,6 +26,8 @@ DICTIONARY_BYTES = 112 << 10
 BLOCK_BYTES = 1024
 #: A document is good from this score on.
 THRESHOLD = 0.7
+#: A filter that drops documents spares the doubtful ones.
+REJECTED_BELOW = 0.5
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carechain.context import work_dir
-from carechain.llm import bpe, contamination, licenses, quality, shards, token_files, warc
+from carechain.llm import bpe, contamination, language_model, licenses, near_copies, quality, shards, token_files, vector_copies, warc
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def model_loss_difference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents read like the good ones?"""
+    return language_model.score_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which embeddings of one label are near copies of each other?"""
+    return vector_copies.linked_vectors(table(spark, base_dir, "embeddings"))
+
+
+def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents are copies or near copies of others?"""
+    return near_copies.copy_classes(table(spark, base_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are good text?"""
     return quality.score_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
