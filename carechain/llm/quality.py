@@ -1,7 +1,7 @@
 """Quality classifier by compression: which of two dictionaries, of good and of bad text, packs a document smaller?
 
 Each text is compressed twice in small blocks, so that the dictionary and not the text's own beginning decides, all
-the way to its end.  The difference of both sizes, as a share of their sum, becomes a probability by logistic
+the way to its end.  The difference of both sizes, as a share of the text's, becomes a probability by logistic
 regression on labelled texts that the dictionaries have not seen.
 """
 
@@ -32,26 +32,28 @@ REJECTED_BELOW = 0.5
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Both dictionaries, and the slope and offset that turn the size difference into a probability."""
+    """Both dictionaries, and the weights that turn a text's evidence into a probability."""
 
     good: bytes
     bad: bytes
-    slope: float = 1.0
-    offset: float = 0.0
+    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     def packers(self) -> list[zstandard.ZstdCompressor]:
         bare = {"write_content_size": False, "write_checksum": False, "write_dict_id": False}
         return [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d), **bare) for d in (self.good, self.bad)]
 
 
-def size_difference(data: memoryview, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> float:
-    """From -1 to 1: how much smaller the whole text gets with the good dictionary; 0 for an empty text."""
+def evidence(data: memoryview, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> tuple[float, float, float]:
+    """How much smaller the good dictionary packs the whole text, as a share of its size; how short it is; and 1.
+
+    A text of a few words packs alike with both, so its shortness, from 0 to 1, decides what to make of that.
+    """
     with_good = with_bad = 0
     for at in range(0, len(data), BLOCK_BYTES):
         block = data[at : at + BLOCK_BYTES]
         with_good += len(good.compress(block))
         with_bad += len(bad.compress(block))
-    return (with_bad - with_good) / max(with_bad + with_good, 1)
+    return (with_bad - with_good) / max(len(data), 1), 1 / (1 + len(data) / 20), 1.0
 
 
 def dictionary(texts: list[bytes]) -> bytes:
@@ -63,14 +65,14 @@ def dictionary(texts: list[bytes]) -> bytes:
         return b"".join(texts)[-DICTIONARY_BYTES:]
 
 
-def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of a logistic regression on one feature, by Newton's method with a light pull towards 0."""
-    rows, weights = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
+def logistic(rows: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, ...]:
+    """Weights of a logistic regression, by Newton's method with a light pull towards 0."""
+    weights, pull = np.zeros(rows.shape[1]), 1e-3
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (y - p) - 1e-3 * weights
-        weights += np.linalg.solve((rows.T * (p * (1 - p))) @ rows + 1e-3 * np.eye(2), slope)
-    return float(weights[0]), float(weights[1])
+        curve = (rows.T * (p * (1 - p))) @ rows + pull * np.eye(len(weights))
+        weights += np.linalg.solve(curve, rows.T @ (y - p) - pull * weights)
+    return tuple(weights.tolist())
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
@@ -94,16 +96,16 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityM
     sample.sort(key=lambda r: (r["key"], r["text"]))
     split = {q: [r["text"].encode() for r in sample if r["quality"] == q] for q in (0, 1)}
     if not split[0] or not split[1]:
-        return QualityModel(b"good", b"good", 0.0, 0.0)
+        return QualityModel(b"none", b"none")
     model = QualityModel(*(dictionary(split[q][::2]) for q in (1, 0)))
     unseen = [(t, q) for q in (0, 1) for t in split[q][1::2] or split[q]]
     packers = model.packers()
-    x = np.array([size_difference(memoryview(t), *packers) for t, _ in unseen])
-    return QualityModel(model.good, model.bad, *logistic(x, np.array([q for _, q in unseen], float)))
+    rows = np.array([evidence(memoryview(t), *packers) for t, _ in unseen])
+    return QualityModel(model.good, model.bad, logistic(rows, np.array([q for _, q in unseen], float)))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
-    """Probability from 0 to 1 that a text is good.  Null counts as empty; an empty text gets the model's offset."""
+    """Probability from 0 to 1 that a text is good.  Null counts as an empty text."""
     shared = shared_model(model)
 
     @F.arrow_udf("double")
@@ -113,8 +115,8 @@ def quality_score(text: Column, model: QualityModel) -> Column:
         for batch in batches:
             raw, at = column_bytes(batch)
             data = memoryview(raw)
-            x = np.array([size_difference(data[a:b], *packers) for a, b in zip(at, at[1:])], float)
-            yield pa.array(1 / (1 + np.exp(-np.clip(fitted.slope * x + fitted.offset, -500, 500))), pa.float64())
+            rows = np.array([evidence(data[a:b], *packers) for a, b in zip(at, at[1:])]).reshape(-1, 3)
+            yield pa.array(1 / (1 + np.exp(-np.clip(rows @ fitted.weights, -500, 500))))
 
     return score(text)
 
