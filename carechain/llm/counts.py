@@ -20,9 +20,9 @@ from carechain.llm.words import Words, slices, text_words
 #: N-grams that are kept at most.
 KEPT = 1 << 20
 #: Text bytes whose n-grams are added up at once.
-PART_BYTES = 32 << 20
+PART_BYTES = 8 << 20
 #: N-grams that a task holds before it passes their counts on.
-HELD = 2_000_000
+HELD = 1_000_000
 _LOW = np.uint64(0xFFFFFFFF)
 
 
