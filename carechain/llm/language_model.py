@@ -100,6 +100,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     chosen = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
     good = chosen.where("good and not coalesce(toxic, false)").select("doc_id", F.lit(True).alias("good"))
+    good = good.hint("merge")  # labels grow with the corpus and are never sent to all tasks
     models = fit(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
     scored = docs.select("doc_id", losses(F.col("text"), docs, models).alias("_l")).select("doc_id", "_l.*")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
