@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Encoded pieces that a worker remembers; beyond that it starts anew.
-REMEMBERED = 400_000
-#: Longer pieces are encoded each time they occur.
+REMEMBERED = 1_000_000
+#: Longer pieces are forgotten after their block of texts.
 LONGEST = 64
 #: Texts encoded together.
 BLOCK = 200
@@ -43,26 +44,43 @@ class PieceEncoder(dict):
     """A byte-level tokenizer that remembers the ids of pieces it has seen, as packed 4-byte integers."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark keeps the cores busy
         self.library = Tokenizer.from_file(path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        ids = self.library.get_vocab()
+        self.sizes = np.zeros(max(ids.values()) + 1, np.int64)  # bytes that an id stands for
+        self.sizes[list(ids.values())] = [len(t) for t in ids]
 
     def packed(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def packed_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that each open with a space: the library cuts the joined text at just these spaces."""
+        [ids] = self.library.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(ids.ids, "<u4")
+        ends = np.cumsum([len(w.encode()) for w in words])
+        at = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()]
+        data = ids.tobytes()
+        return [data[low:high] for low, high in zip(at, at[1:])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, equal to what the library gives for them."""
         common = [_COMMON.fullmatch(t) and not any(s in t for s in self.special) for t in texts]
         pieces = [_PIECES.findall(t) if c else None for t, c in zip(texts, common)]
         if len(self) >= REMEMBERED:
             self.clear()
-        new = {p for found in pieces if found for p in found if p not in self}
-        known = dict(zip(new, self.packed(list(new))))
-        self.update((p, ids) for p, ids in known.items() if len(p) <= LONGEST)
-        ids = lambda p: self.get(p) if p in self else known[p]
+        words, others = [], []
+        for p in {p for found in pieces if found for p in found if p not in self}:
+            (words if p[0] == " " and p[1:].isalpha() else others).append(p)
+        new = dict(zip(words + others, self.packed_words(words) + self.packed(others)))
+        self.update(new)
         rest = iter(self.packed([t for t, c in zip(texts, common) if not c]))
-        long = any(len(p) > LONGEST for p in new)
-        return [next(rest) if p is None else b"".join(map(ids if long else self.__getitem__, p)) for p in pieces]
+        ids = [next(rest) if p is None else b"".join(map(self.__getitem__, p)) for p in pieces]
+        for p in new:
+            if len(p) > LONGEST:
+                del self[p]
+        return ids
 
 
 @lru_cache(maxsize=1)
