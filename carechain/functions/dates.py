@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,8 @@ def date_key(day: Column | str) -> Column:
     """``yyyyMMdd`` integer key of a date."""
     c = F.col(day) if isinstance(day, str) else day
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
+
+
+def utc_timestamp(moment: dt.datetime) -> Column:
+    """A moment as a timestamp literal; a naive one is UTC, whatever the host's time zone."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))

@@ -20,6 +20,7 @@ from carechain.functions.dates import (
     PROCUREMENT_DATE_FORMATS,
     SHIPMENT_DATE_FORMATS,
     parse_date,
+    utc_timestamp,
 )
 from carechain.operators.dedupe import keep_first
 from carechain.operators.validation import (
@@ -83,7 +84,7 @@ def stamp_run(df: DataFrame, ctx: RunContext) -> DataFrame:
         {
             "etl_run_date": F.lit(ctx.run_date),
             "etl_job_name": F.lit(ctx.job_name),
-            "etl_load_ts": F.lit(ctx.load_time).cast("timestamp"),
+            "etl_load_ts": utc_timestamp(ctx.load_time),
         }
     )
 

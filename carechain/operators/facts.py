@@ -33,7 +33,7 @@ from carechain.operators.incremental import BATCH, replay_landings
 from carechain.operators.joins import bounded_broadcast
 from carechain.operators.staging import stage_inventory, stage_shipments
 from carechain.operators.validation import inventory_checks, shipment_checks, split_valid
-from carechain.functions.dates import utc_day
+from carechain.functions.dates import utc_day, utc_timestamp
 
 INVENTORY_FACT_COLUMNS = [
     "date_key", "hospital_key", "product_key", "supplier_key", "inventory_id", "quantity_on_hand",
@@ -70,7 +70,7 @@ def inventory_fact(staged: DataFrame, dim_hospital: DataFrame, dim_product: Data
     f = _lookup(f, active_hospitals(dim_hospital), "hospital_id", "hospital_id", "hospital_key", "hospital_key")
     f = _lookup(f, dim_product, "product_id", "product_id", "product_key", "product_key")
     f = _lookup(f, current_suppliers(dim_supplier), "supplier_id", "supplier_id", "supplier_key", "supplier_key")
-    return f.withColumn("updated_at", F.lit(updated_at).cast("timestamp")).select(*INVENTORY_FACT_COLUMNS)
+    return f.withColumn("updated_at", utc_timestamp(updated_at)).select(*INVENTORY_FACT_COLUMNS)
 
 
 def shipment_fact(staged: DataFrame, dim_hospital: DataFrame, dim_product: DataFrame,
@@ -86,7 +86,7 @@ def shipment_fact(staged: DataFrame, dim_hospital: DataFrame, dim_product: DataF
     f = _lookup(f, current_suppliers(dim_supplier), "supplier_id", "supplier_id", "supplier_key", "supplier_key")
     f = _lookup(f, active_hospitals(dim_hospital), "hospital_id", "hospital_id", "hospital_key", "hospital_key")
     f = _lookup(f, product_by_name(dim_product), "product_name", "product_name", "product_key", "product_key")
-    return f.withColumn("updated_at", F.lit(updated_at).cast("timestamp")).select(*SHIPMENT_FACT_COLUMNS)
+    return f.withColumn("updated_at", utc_timestamp(updated_at)).select(*SHIPMENT_FACT_COLUMNS)
 
 
 def procurement_fact(staged: DataFrame, dim_hospital: DataFrame, dim_product: DataFrame,

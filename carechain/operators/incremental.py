@@ -98,7 +98,11 @@ def replay_landings(
     target.  The watermark table has one row per landing day, so it is bounded
     by the calendar and is broadcast.
     """
-    per_batch = staged.groupBy(BATCH).agg(F.max(date_col).alias("_batch_max"))
+    # While the target is empty, rows at or below the floor are refused and must not lift the watermark.
+    above = F.lit(True) if floor is None else F.col(date_col) > F.date_sub(F.lit(floor), lookback_days)
+    per_batch = staged.groupBy(BATCH).agg(
+        F.max(date_col).alias("_batch_max"), F.max(F.when(above, F.col(date_col))).alias("_above_max")
+    )
     if batches is not None:
         per_batch = batches.select(BATCH).distinct().join(per_batch, BATCH, "left")
     # Window over landing days only (a few hundred rows per year of landings).
@@ -106,7 +110,8 @@ def replay_landings(
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
         BATCH,
-        F.max("_batch_max").over(before).alias("_mark"),
+        F.when(F.first("_batch_max").over(before).isNotNull(), F.max("_batch_max").over(before))
+        .otherwise(F.max("_above_max").over(before)).alias("_mark"),
         (F.row_number().over(order) == 1).alias("_first"),
     )
     mark = F.col("_mark") if floor is None else F.coalesce(F.col("_mark"), F.lit(floor))

@@ -47,11 +47,11 @@ def sla_rate() -> Column:
 
 def executive_cards(fact_inv: DataFrame, fact_ship: DataFrame, dim_hospital: DataFrame,
                     month: str = "2024-12", region: str | None = None) -> DataFrame:
-    """Fill rate, SLA %, critical shortages and health for one month (and region), from fact rows."""
+    """Fill rate, SLA %, critical shortages and health for one month (and region, unless "all"), from fact rows."""
     first = dt.date.fromisoformat(f"{month}-01")
     inv = fact_inv.where(month_start("record_date") == F.lit(first))
     ship = delivered(fact_ship.where(month_start("ship_date") == F.lit(first)))
-    if region is not None:
+    if region is not None and region.strip().upper() != "ALL":
         keys = dim_hospital.where(F.upper(F.trim("region")) == region.strip().upper()).select("hospital_key")
         inv = inv.join(keys, "hospital_key", "left_semi")
         ship = ship.join(keys, "hospital_key", "left_semi")

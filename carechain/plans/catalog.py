@@ -50,7 +50,7 @@ RUN = RunContext()
 
 
 def _ctx(job: str, ctx: RunContext | None) -> RunContext:
-    return (ctx or RUN).for_job(job)
+    return ctx or RUN.for_job(job)
 
 
 def _feed(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -285,7 +285,7 @@ def custom_rule_run(spark, base_dir, table: DataFrame | None = None, rules=None,
     """Caller-supplied rules on any table; by default the inventory rules on curated inventory."""
     ctx = ctx or RUN
     df = table if table is not None else curated_inventory(spark, base_dir, ctx)
-    return quality.run_rules(df, list(rules or quality.INVENTORY_RULES), entity, ctx.run_date, ctx.as_of)
+    return quality.run_rules(df, list(quality.INVENTORY_RULES if rules is None else rules), entity, ctx.run_date, ctx.as_of)
 
 
 def model_tests(spark, base_dir, as_of_date: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
@@ -392,16 +392,16 @@ def hospital_category_matrix(spark, base_dir) -> DataFrame:
     return reports.hospital_category_matrix(curated_inventory(spark, base_dir))
 
 
-def top_urgent_skus(spark, base_dir, k: int = 10) -> DataFrame:
-    return reports.top_urgent_skus(curated_inventory(spark, base_dir), k, _latest_day(spark, base_dir))
+def top_urgent_skus(spark, base_dir, k: int = 10, as_of_date: dt.date | None = None) -> DataFrame:
+    return reports.top_urgent_skus(curated_inventory(spark, base_dir), k, as_of_date or _latest_day(spark, base_dir))
 
 
 def daily_fill_trend(spark, base_dir, days: int = 30) -> DataFrame:
     return reports.daily_fill_trend(spark, curated_inventory(spark, base_dir), days, _latest_day(spark, base_dir))
 
 
-def shortage_alerts(spark, base_dir) -> DataFrame:
-    return reports.shortage_alerts(curated_inventory(spark, base_dir), _latest_day(spark, base_dir))
+def shortage_alerts(spark, base_dir, as_of_date: dt.date | None = None) -> DataFrame:
+    return reports.shortage_alerts(curated_inventory(spark, base_dir), as_of_date or _latest_day(spark, base_dir))
 
 
 def hospital_health_ranking(spark, base_dir) -> DataFrame:

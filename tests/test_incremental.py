@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from carechain.operators import incremental
 from carechain.context import RunContext
 from carechain.operators.facts import inventory_batches
 from carechain.operators.incremental import BATCH, apply_batch, replay_landings, sync_columns, upsert
@@ -95,3 +96,12 @@ def test_persisted_batches_rerun_gives_same_target(spark, scratch):
         first = _rows(load_fact_batch(spark, root, batch, day, ["k"], "d"), ["k", "q"])
     again = _rows(load_fact_batch(spark, root, batch, "2024-01-02", ["k"], "d"), ["k", "q"])
     assert first == again == [("A", 1), ("B", 2)]
+
+
+def test_rows_refused_by_the_floor_do_not_lift_the_watermark(spark):
+    day = dt.date
+    rows = [("b", 1, day(2005, 6, 1)), ("c", 2, day(2005, 7, 1)), ("d", 3, day(2006, 2, 1)), ("e", 4, day(2006, 1, 15))]
+    staged = spark.createDataFrame(rows, "_batch string, id int, ship_date date")
+    batches = spark.createDataFrame([(b,) for b in "abcde"], "_batch string")
+    final = incremental.replay_landings(staged, ["id"], "ship_date", floor=day(2006, 1, 1), batches=batches)
+    assert [r.id for r in final.collect()] == [3]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -67,3 +68,33 @@ def test_custom_default_equals_inventory_run(spark, sf0001):
     a = sorted(tuple(r) for r in catalog.custom_rule_run(spark, sf0001).drop("details").collect())
     b = sorted(tuple(r) for r in catalog.inventory_quality_run(spark, sf0001).drop("details").collect())
     assert a == b and len(a) == 8
+
+
+def test_listed_values_may_hold_percent_signs_and_null(spark):
+    df = spark.createDataFrame([("100%",), ("50%",), (None,)], "share string")
+    rule = Rule("S", "known share", "ACCEPTED_VALUES", "share", {"values": ["100%", None]})
+    row = run_rules(df, [rule], "shares", "2025-01-01").first()
+    assert (row.failed_records, row.status) == (1, "FAIL")
+
+
+def test_no_active_rule_gives_an_empty_result_of_the_same_types(spark):
+    df = spark.createDataFrame([(1,)], "a int")
+    rule = Rule("A", "a is known", "NULL_CHECK", "a")
+    off = Rule("A", "a is known", "NULL_CHECK", "a", is_active=False)
+    kinds = [f.dataType for f in run_rules(df, [rule], "t", "2025-01-01").schema]
+    for rules in ([], [off]):
+        result = run_rules(df, rules, "t", "2025-01-01")
+        assert result.count() == 0 and [f.dataType for f in result.schema] == kinds
+
+
+def test_stale_rows_fail_freshness_in_any_host_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        df = spark.sql("select timestamp_seconds(1735689600) as loaded")  # 2025-01-01 00:00 UTC
+        rule = Rule("F", "loaded lately", "FRESHNESS", "loaded", {"max_age_hours": 25})
+        hours = [run_rules(df, [rule], "t", "2025-01-01", dt.datetime(2025, 1, 2, h)).first().status for h in (1, 2)]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert hours == ["PASS", "FAIL"]
