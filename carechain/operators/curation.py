@@ -180,8 +180,11 @@ def shipment_order() -> list[Column]:
     ]
 
 
-def shipment_rows(valid: DataFrame) -> DataFrame:
-    """Curated columns of validated shipment rows, one output row per input row."""
+def shipment_rows(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Curated columns of validated shipment rows, one output row per input row.
+
+    ``keep`` lists raw columns to carry through.
+    """
     df = valid.select(
         F.col("id").alias("shipment_id"),
         vendor_code("vendor").alias("supplier_id"),
@@ -200,6 +203,7 @@ def shipment_rows(valid: DataFrame) -> DataFrame:
         F.coalesce(F.col("unit_price"), F.lit(0.0)).alias("cost_per_unit"),
         F.coalesce(F.col("freight_cost_usd"), F.lit(0.0)).alias("freight_cost"),
         F.col("landed_at"),
+        *keep,
     )
     df = df.withColumns(
         {

@@ -49,13 +49,13 @@ def date_dimension(spark: SparkSession, start: date = CALENDAR_START, end: date
     return days.select(
         date_key(d).alias("date_key"),
         d,
-        F.year(d).alias("year"),
-        F.quarter(d).alias("quarter"),
-        F.month(d).alias("month"),
+        F.year(d).cast("smallint").alias("year"),
+        F.quarter(d).cast("smallint").alias("quarter"),
+        F.month(d).cast("smallint").alias("month"),
         F.date_format(d, "MMMM").alias("month_name"),
-        F.weekofyear(d).alias("week_of_year"),
-        F.dayofmonth(d).alias("day_of_month"),
-        (F.dayofweek(d) - 1).alias("day_of_week"),
+        F.weekofyear(d).cast("smallint").alias("week_of_year"),
+        F.dayofmonth(d).cast("smallint").alias("day_of_month"),
+        (F.dayofweek(d) - 1).cast("smallint").alias("day_of_week"),
         F.date_format(d, "EEEE").alias("day_name"),
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
     )

@@ -3,8 +3,7 @@
 Every lookup is a left join on a dimension that is unique on the join key, so
 row counts never change and a miss leaves a NULL key.  Dimensions are built
 from master tables (hospitals, products, supplier versions) that grow slowly;
-``bounded_broadcast`` counts one before broadcasting it and falls back to a
-shuffle join when it is larger than the bound.
+Spark broadcasts one when its measured size is small and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from carechain.operators.dimensions import (
     product_by_name,
 )
 from carechain.operators.incremental import BATCH, replay_landings
-from carechain.operators.joins import bounded_broadcast
 from carechain.operators.staging import stage_inventory, stage_shipments
 from carechain.operators.validation import inventory_checks, shipment_checks, split_valid
 from carechain.functions.dates import utc_day, utc_timestamp
@@ -59,7 +57,7 @@ SHIPMENT_WATERMARK_FLOOR = dt.date(2006, 1, 1)
 
 
 def _lookup(fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, key: str, alias: str) -> DataFrame:
-    d = bounded_broadcast(dim.select(F.col(dim_col).alias(f"_{alias}_k"), F.col(key).alias(alias)))
+    d = dim.select(F.col(dim_col).alias(f"_{alias}_k"), F.col(key).alias(alias))
     return fact.join(d, fact[fact_col] == d[f"_{alias}_k"], "left").drop(f"_{alias}_k")
 
 

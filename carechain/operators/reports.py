@@ -16,7 +16,6 @@ from carechain.functions import rules
 from carechain.functions.dates import month_start
 from carechain.functions.metrics import count_where, pct, round2
 from carechain.operators.kpis import delivered
-from carechain.operators.joins import bounded_broadcast
 
 TIER_ORDER = ["PLATINUM", "GOLD", "SILVER", "WATCH_LIST"]
 
@@ -190,17 +189,17 @@ def stockout_gauge(inv: DataFrame, target_pct: float = 2.0, as_of_date=None) ->
     )
 
 
-def latest_stock_position(inv: DataFrame, newest=None) -> DataFrame:
+def latest_stock_position(inv: DataFrame, newest=None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Most recent snapshot of every item at every hospital, with its age in days.
 
     A grouped aggregate: ``max`` of a struct led by the record date picks the
     latest row, and the count rides along.  Both combine map-side, so a pair
     with millions of snapshots never reaches one task whole.  ``newest`` is the
     latest record date overall (a date or scalar Column); by default it is
-    computed from ``inv``.
+    computed from ``inv``.  ``extra`` lists further columns of the same snapshot.
     """
     dated = inv.where(F.col("record_date").isNotNull())
-    kept = ["record_date", "quantity_on_hand", "stock_status", "restock_urgency_score", "inventory_value"]
+    kept = ["record_date", "quantity_on_hand", "stock_status", "restock_urgency_score", "inventory_value", *extra]
     g = dated.groupBy("product_id", "hospital_id").agg(
         F.count(F.lit(1)).alias("days_observed"), F.max(F.struct(*kept)).alias("_latest")
     )
@@ -232,7 +231,7 @@ def visible_rows(inv: DataFrame, grants: DataFrame, principal: str) -> DataFrame
     # The grants of one principal are a handful of rows; one small action decides the branch.
     if exec_flag.count() > 0:
         return inv.select(*cols)
-    return inv.join(bounded_broadcast(hospitals), "hospital_id", "left_semi").select(*cols)
+    return inv.join(hospitals, "hospital_id", "left_semi").select(*cols)
 
 
 # ----------------------------------------------------------------------------- shipments

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carechain.context import RunContext, prepare_session, utc_now, work_dir
 from carechain.functions.codes import std_upper
 from carechain.functions.dates import INVENTORY_DATE_FORMATS, parse_date
-from carechain.operators import audits, kpis, quality, reports
+from carechain.operators import audits, kpis, planning, quality, reports
 from carechain.operators.curation import (
     INVENTORY_JOB,
     PROCUREMENT_JOB,
@@ -31,6 +31,7 @@ from carechain.operators.curation import (
     shipment_quarantine as _shipment_quarantine,
 )
 from carechain.operators.dimensions import (
+    date_dimension,
     hospital_dimension,
     product_dimension,
     supplier_dimension,
@@ -479,12 +480,12 @@ def kpi_job(spark, base_dir, ctx=None) -> DataFrame:
 def daily_run(spark, base_dir, ctx=None, required_days=None) -> DataFrame:
     """Run the whole daily dataflow into a fresh folder; one row per step.
 
-    A failed gate (missing feed or missing inventory day) stops the run, which
-    shows as a final STOPPED row.
+    By default the run follows the latest day of the inventory feed.  A failed
+    gate (missing feed or missing inventory day) stops the run, which shows as a
+    final STOPPED row.
     """
     from carechain.plans import jobs
 
-    ctx = ctx or RUN
     out = work_dir(spark, "daily-run")
     feeds = {
         "inventory": _table_or_none(spark, base_dir, "inventory_feed"),
@@ -493,6 +494,10 @@ def daily_run(spark, base_dir, ctx=None, required_days=None) -> DataFrame:
         "suppliers": _table_or_none(spark, base_dir, "supplier_feed"),
     }
     masters = {"hospitals": _feed(spark, base_dir, "hospital_feed"), "products": _feed(spark, base_dir, "product_feed")}
+    if ctx is None and feeds["inventory"] is not None:
+        latest = spark.range(1).select(_latest_day(spark, base_dir)).first()[0]
+        ctx = RunContext(run_date=(latest + dt.timedelta(days=1)).isoformat()) if latest else None
+    ctx = ctx or RUN
     try:
         steps = jobs.daily_run(spark, feeds, masters, out, ctx, required_days)
     except jobs.DailyRunStopped as stop:
@@ -520,3 +525,38 @@ def procurement_lead_time(spark, base_dir) -> DataFrame:
 
     valid, _ = split_valid(_feed(spark, base_dir, "procurement_feed"), procurement_checks())
     return kpis.procurement_lead_time(valid)
+
+
+# ----------------------------------------------------------------------------- planning
+
+def _positions(spark, base_dir) -> DataFrame:
+    """Latest stock positions with the reorder level and unit cost of the same snapshot."""
+    return reports.latest_stock_position(curated_inventory(spark, base_dir), extra=("reorder_level", "unit_cost"))
+
+
+def carrier_cost_per_kg(spark, base_dir) -> DataFrame:
+    return planning.carrier_cost_per_kg(_feed(spark, base_dir, "shipment_feed"))
+
+
+def hospital_reorder_backlog(spark, base_dir) -> DataFrame:
+    inbound = planning.inbound_consignments(curated_shipments(spark, base_dir),
+                                            _feed(spark, base_dir, "consignment_feed"))
+    return planning.reorder_backlog(_positions(spark, base_dir), inbound)
+
+
+def order_budget_variance(spark, base_dir) -> DataFrame:
+    return planning.order_budget_variance(order_spend_rollup(spark, base_dir),
+                                          _feed(spark, base_dir, "order_budget_feed"))
+
+
+def stock_transfer_plan(spark, base_dir) -> DataFrame:
+    return planning.stock_transfers(_positions(spark, base_dir))
+
+
+def calendar_activity(spark, base_dir) -> DataFrame:
+    """Store the date dimension, then count what refers to each of its days."""
+    prepare_session(spark)
+    path = f"{work_dir(spark, 'calendar')}/dim_date"
+    date_dimension(spark).write.parquet(path)
+    return planning.calendar_activity(spark.read.parquet(path), stage_inventory(spark, base_dir),
+                                      stage_shipments(spark, base_dir), stage_procurement(spark, base_dir))

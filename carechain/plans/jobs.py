@@ -38,7 +38,7 @@ from carechain.operators.validation import (
     shipment_checks,
     tag,
 )
-from carechain.sources.sinks import append_run, write_curated, write_quality_log, write_run
+from carechain.sources.sinks import append_run, folder_column, write_curated, write_quality_log, write_run
 
 CURATION = {
     "inventory": dict(checks=inventory_checks, rows=inventory_rows, key="inventory_id", order=inventory_order,
@@ -79,7 +79,7 @@ def curate_feed(spark: SparkSession, entity: str, raw: DataFrame, out_root: str,
     valid = tagged.where(F.col(REASON).isNull()).drop(REASON)
     curated = stamp_run(keep_first(spec["rows"](valid), [spec["key"]], spec["order"]()), ctx).select(*spec["columns"])
     cur_obs = Observation(f"{entity}_curated")
-    c_path = write_curated(curated, f"{out_root}/curated/{entity}", spec["by"], key=spec["key"], observation=cur_obs)
+    c_path = write_curated(curated, f"{out_root}/curated/{entity}", spec["by"], observation=cur_obs)
     curated_count = cur_obs.get["rows"]
 
     counts = {
@@ -99,8 +99,13 @@ def curate_feed(spark: SparkSession, entity: str, raw: DataFrame, out_root: str,
 
 
 def read_curated(spark: SparkSession, out_root: str, entity: str) -> DataFrame:
-    """A curated table with its partition columns recovered; file schemas are merged."""
-    return spark.read.option("mergeSchema", True).parquet(f"{out_root}/curated/{entity}")
+    """A curated table as it was written; file schemas are merged.
+
+    Folder names turn an empty text into NULL and digits into numbers, so the code column comes from the files.
+    """
+    day, code = CURATION[entity]["by"]
+    stored = spark.read.option("mergeSchema", True).parquet(f"{out_root}/curated/{entity}")
+    return stored.drop(folder_column(code)).withColumn(day, F.col(day).cast("date"))
 
 
 def kpi_job(curated: dict[str, DataFrame], out_root: str, ctx: RunContext) -> dict[str, str]:
@@ -188,12 +193,13 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters:
     feed is missing or a required inventory day has no curated rows.
     """
     from carechain.operators.dimensions import (
+        date_dimension,
         hospital_dimension,
         product_dimension,
         supplier_dimension,
         supplier_history,
     )
-    from carechain.operators.facts import load_inventory_fact, load_shipment_fact
+    from carechain.operators.facts import load_inventory_fact, load_shipment_fact, procurement_fact
     from carechain.operators.staging import stage_inventory, stage_procurement, stage_shipments, stage_suppliers
 
     steps: list[dict] = []
@@ -229,6 +235,10 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters:
     for name, df in dims.items():
         df.write.mode("overwrite").parquet(f"{out_root}/marts/dim_{name}")
     dims = {name: spark.read.parquet(f"{out_root}/marts/dim_{name}") for name in dims}
+    date_dimension(spark).write.mode("overwrite").parquet(f"{out_root}/marts/dim_date")
+    orders = stage_procurement(read_curated(spark, out_root, "procurement"))
+    procurement_fact(orders, dims["hospital"], dims["product"], dims["supplier"]).write.mode("overwrite").parquet(
+        f"{out_root}/marts/fact_procurement")
     fi = load_inventory_fact(feeds["inventory"], dims, ctx)
     fs = load_shipment_fact(feeds["shipments"], dims, ctx)
     fi.write.mode("overwrite").parquet(f"{out_root}/marts/fact_inventory")
@@ -237,8 +247,8 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters:
     fs = spark.read.parquet(f"{out_root}/marts/fact_shipments")
     summary = kpis.operational_summary(fi, fs)
     summary.write.mode("overwrite").parquet(f"{out_root}/marts/kpi_operational_summary")
-    steps.append({"step": "marts", "status": "OK", "detail": ["dim_hospital", "dim_product", "dim_supplier",
-                                                              "fact_inventory", "fact_shipments",
+    steps.append({"step": "marts", "status": "OK", "detail": ["dim_date", "dim_hospital", "dim_product", "dim_supplier",
+                                                              "fact_procurement", "fact_inventory", "fact_shipments",
                                                               "kpi_operational_summary"]})
 
     summary = spark.read.parquet(f"{out_root}/marts/kpi_operational_summary")

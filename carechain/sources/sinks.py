@@ -1,36 +1,32 @@
 """Writers for curated tables, per-run folders, audit rows and quality logs.
 
-Curated tables are partitioned by a date and a code.  Before writing, rows
-are range-partitioned on the partition columns plus the business key: every
-task then holds a contiguous slice of partition values, so it writes few files,
-and a partition value holding a third of the rows is still split over many
-tasks instead of landing in one.
+Curated tables are partitioned by a date and a code.  Before writing, rows are
+rebalanced on these: adaptive execution merges small partition values into one
+task and splits one that holds a third of the rows over many, by their size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def write_curated(df: DataFrame, path: str, by: Sequence[str], key: str | None = None,
-                  partitions: int | None = None, observation: Observation | None = None) -> str:
-    """Replace the table at ``path``, partitioned by ``by``.
+def folder_column(code: str) -> str:
+    """Name of the folder level for a text column, which the files keep as well."""
+    return f"{code}_folder"
+
+
+def write_curated(df: DataFrame, path: str, by: tuple[str, str], observation: Observation | None = None) -> str:
+    """Replace the table at ``path``, in folders by day and code; ``by`` names the date and the text column.
 
-    ``observation``, when given, counts the written rows.  It is attached after
-    the range exchange: the exchange samples its input in a separate pass, and
-    metrics below it would count that pass too.
+    ``observation``, when given, counts the written rows.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [*by, key] if key else list(by)
-    out = df.repartitionByRange(n, *order)
+    day, code = by
+    folders = [day, folder_column(code)]
+    out = df.withColumn(folders[1], F.col(code)).hint("rebalance", *folders)
     if observation is not None:
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-    out = out.sortWithinPartitions(*by)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(path)
     return path
 
 
