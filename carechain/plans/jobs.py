@@ -79,7 +79,7 @@ def curate_feed(spark: SparkSession, entity: str, raw: DataFrame, out_root: str,
     valid = tagged.where(F.col(REASON).isNull()).drop(REASON)
     curated = stamp_run(keep_first(spec["rows"](valid), [spec["key"]], spec["order"]()), ctx).select(*spec["columns"])
     cur_obs = Observation(f"{entity}_curated")
-    c_path = write_curated(curated, f"{out_root}/curated/{entity}", spec["by"], observation=cur_obs)
+    c_path = write_curated(curated, f"{out_root}/curated/{entity}", spec["by"], spec["key"], observation=cur_obs)
     curated_count = cur_obs.get["rows"]
 
     counts = {

@@ -1,8 +1,8 @@
 """Writers for curated tables, per-run folders, audit rows and quality logs.
 
 Curated tables are partitioned by a date and a code.  Before writing, rows are
-rebalanced on these: adaptive execution merges small partition values into one
-task and splits one that holds a third of the rows over many, by their size.
+range-partitioned on these plus the business key: every task then writes few
+files, and a partition value holding a third of the rows is split over many.
 """
 
 from __future__ import annotations
@@ -16,14 +16,15 @@ def folder_column(code: str) -> str:
     return f"{code}_folder"
 
 
-def write_curated(df: DataFrame, path: str, by: tuple[str, str], observation: Observation | None = None) -> str:
+def write_curated(df: DataFrame, path: str, by: tuple[str, str], key: str, observation: Observation | None = None) -> str:
     """Replace the table at ``path``, in folders by day and code; ``by`` names the date and the text column.
 
-    ``observation``, when given, counts the written rows.
+    ``key`` is the business key.  ``observation``, when given, counts the written rows.
     """
     day, code = by
     folders = [day, folder_column(code)]
-    out = df.withColumn(folders[1], F.col(code)).hint("rebalance", *folders)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.withColumn(folders[1], F.col(code)).repartitionByRange(tasks, *folders, key)
     if observation is not None:
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(path)
