@@ -70,6 +70,14 @@ def test_text_classes_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert all(r.kept == (i == r.class_id) for i, r in got.items())
 
 
+def test_shared_passage_counts_by_its_frequency_in_a_larger_corpus(spark):
+    """Ten texts share 90 of 100 shingles: a similarity of 0.68, as the shared ones are the less rare."""
+    docs = [(i, f"{prose(500, 94)} {prose(i, 10)}") for i in range(10)]
+    docs += [(100 + i, " ".join(map(str, range(10**6 + i * 55_000, 10**6 + (i + 1) * 55_000)))) for i in range(50)]
+    rows = near_copies.copy_classes(spark.createDataFrame(docs, "doc_id long, text string").repartition(8)).collect()
+    assert len(rows) == len(docs) and all(r.kept for r in rows)
+
+
 def test_odd_and_empty_documents(spark, odd_documents, odd_texts, no_documents):
     rows = near_copies.copy_classes(odd_documents).collect()
     assert len(rows) == len(odd_texts)
