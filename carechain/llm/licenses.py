@@ -59,18 +59,18 @@ class Notice:
                 yield found.start(), found.end(), sum(found.fuzzy_counts)
 
 
-def seed_places(raw: bytes, notices: list[Notice]) -> dict[int, list[int]]:
-    """By notice, the places where its exact pieces say that it may begin."""
+def seed_places(raw: bytes, notices: list[Notice]) -> dict[int, list[tuple[int, int, int]]]:
+    """By notice, where its exact pieces are: first byte, byte behind the last, and the piece's place in the notice."""
     seeds: dict[bytes, list[tuple[int, int]]] = {}
     for n, notice in enumerate(notices):
         for seed, offset in notice.seeds:
             seeds.setdefault(seed, []).append((n, offset))
-    places: dict[int, list[int]] = {}
+    places: dict[int, list[tuple[int, int, int]]] = {}
     for seed, owners in seeds.items():
         at = raw.find(seed)
         while at >= 0:
             for n, offset in owners:
-                places.setdefault(n, []).append(max(0, at - offset))
+                places.setdefault(n, []).append((at, at + len(seed), offset))
             at = raw.find(seed, at + 1)
     return places
 
@@ -117,11 +117,13 @@ def scan(text: Column, notices: list[tuple[str, str]] | None = None) -> Column:
                 named[row].append({"label": label, "word": place_})
         spans: list[list] = [[] for _ in range(len(texts))]
         for n, places in seed_places(raw, known).items():
-            near = np.unique(places)
-            rows = np.searchsorted(at, near, "right") - 1
-            for row in np.unique(rows).tolist():
+            first, stop, offset = np.array(places).T
+            rows = np.searchsorted(at, first, "right") - 1
+            rows[stop > at[rows + 1]] = -1  # begins in one text and ends in another
+            near = np.maximum(first - offset - at[rows], 0)  # a notice that opens the text may lack its first characters
+            for row in np.unique(rows[rows >= 0]).tolist():
                 own = raw[at[row] : at[row + 1]]
-                for start, stop, errors in known[n].spans(own, (near[rows == row] - at[row]).tolist()):
+                for start, stop, errors in known[n].spans(own, np.unique(near[rows == row]).tolist()):
                     spans[row].append({"label": known[n].label, "start": start, "stop": stop, "errors": errors})
         spans = [clearest(found) if len(found) > 1 else found for found in spans]
         counts = pa.array(np.diff(words.first), pa.int64())

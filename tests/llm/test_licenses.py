@@ -49,6 +49,13 @@ def test_notices_with_errors_are_found_and_located(spark):
     assert scores[4] == scores[5] == 0 and scores[6] == 1 and 0.8 < scores[1] < 1
 
 
+def test_notice_without_its_first_character_opens_a_text(spark):
+    """The cut notices are made for the test; all texts are in one batch."""
+    texts = [(1, "some text"), (2, "icensed under CC BY-NC 4.0"), (3, ""), (4, "icensed under CC BY-NC 4.0 and more"), (5, "licensed under cc"), (6, " by-nc 4.0")]
+    rows = licenses.license_labels(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.labels for r in rows} == {1: "", 2: "cc-by-nc", 3: "", 4: "cc-by-nc", 5: "", 6: ""}
+
+
 def test_empty_table(no_documents, odd_documents):
     assert licenses.license_labels(no_documents).count() == 0
     assert licenses.license_labels(odd_documents).count() == odd_documents.count()
