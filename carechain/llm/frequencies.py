@@ -51,15 +51,19 @@ def with_counts(
     docs: DataFrame,
     size: int,
     ngrams: Callable[[pa.Table], tuple[Words, np.ndarray]],
-    use: Callable[[pa.Table, Callable[[np.ndarray], np.ndarray]], pa.Table],
+    use: Callable[..., pa.Table],
     schema: str,
+    sums: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """Apply ``use`` to the rows of each slice, and to a function that looks up the corpus's counts of their n-grams.
 
     ``ngrams`` gives the n-gram hashes of a slice's texts, and whether each belongs to a marked text.  The function
     that ``use`` gets takes these hashes, all of them, and returns two counts for each: in all texts and in marked ones.
+    ``sums`` makes whole numbers of different n-grams (short forms, which keep the lowest bit of a hash) and their
+    counts; ``use`` gets them, added up over all n-grams of the corpus, as its third argument.
     """
     parts = size // PART_BYTES + 1
+    none = sums(np.zeros(0, np.int64), np.zeros((0, 2), np.int64)) if sums else None
 
     def ask(table: pa.Table) -> pa.Table:
         found, marks = ngrams(table)
@@ -73,6 +77,12 @@ def with_counts(
             columns[name] = pa.array([packed(values[a:b], width) for a, b in cuts], pa.binary())
         return pa.table(columns)
 
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, *counts = (np.concatenate([unpacked(x, w) for x in table[c].to_pylist()]) for c, w in (("keys", KEY_BYTES), ("n", 4), ("marked", 4)))
+        codes, place = np.unique(keys, return_inverse=True)
+        found = sums(codes, np.stack([np.bincount(place, n).astype(np.int64) for n in counts], axis=1))
+        return pa.table({"sums": pa.array([found.tolist()], pa.list_(pa.int64()))})
+
     def answer(table: pa.Table) -> pa.Table:
         keys, n, marked = ([unpacked(x, w) for x in table[c].to_pylist()] for c, w in (("keys", KEY_BYTES), ("n", 4), ("marked", 4)))
         cuts = np.cumsum([len(k) for k in keys])[:-1]
@@ -89,9 +99,15 @@ def with_counts(
             sums = [np.concatenate([np.zeros(0, np.int64), *map(unpacked, answers[c].to_pylist())]) for c in ("n", "marked")]
             return np.stack(sums, axis=1)[place]
 
-        return use(table, look_up)
+        if not sums:
+            return use(table, look_up)
+        return use(table, look_up, np.array(answers["sums"][0].as_py()) if len(answers) else none)
 
     placed = in_slices(docs, size)
     asked = placed.groupBy("slice").applyInArrow(ask, "part long, slice long, keys binary, n binary, marked binary")
     answered = asked.groupBy("part").applyInArrow(answer, "part long, slice long, n binary, marked binary")
+    if sums:
+        of_parts = asked.groupBy("part").applyInArrow(add_up, "sums array<long>")
+        of_all = of_parts.agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(len(none))]).alias("sums"))
+        answered = answered.crossJoin(F.broadcast(of_all))  # one row
     return placed.groupBy("slice").cogroup(answered.groupBy("slice")).applyInArrow(apply, schema)

@@ -6,19 +6,19 @@ which the target model loses less than the background model read like the target
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carechain.llm.counts import Frequent, count_ngrams
-from carechain.llm.words import Words, mixed, slices, text_words
+from carechain.llm.frequencies import with_counts
+from carechain.llm.words import Words, mixed, text_words
 
-#: Words and word pairs in the shared vocabulary at most.
-VOCABULARY = 4 << 20
+#: Words and word pairs that the corpus has more often than this are known to the models, whatever its size.
+RARE = 1
 #: Occurrences that the distribution of single words counts for, when a word pair's is estimated.
 PRIOR = 50.0
 _ONE = np.uint64(1)
@@ -37,70 +37,56 @@ def counted(words: Words) -> Words:
     return Words(np.stack(words_and_pairs(words)[:2], axis=1).ravel(), 2 * words.first)
 
 
-@dataclass(frozen=True)
-class LossPair:
-    """Both models.  The background counts are scaled down to the size of the target's, so both are smoothed alike."""
+def vocabulary_sums(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Of single words: how many are known, the tokens of all and of target texts, and those of them that are unknown."""
+    words = counts[codes % 2 == 0]
+    known = words[:, 0] > RARE
+    return np.concatenate([[known.sum()], words.sum(0), words[~known].sum(0)]).astype(np.int64)
 
-    known: Frequent
-    counts: np.ndarray  # of each known word or pair: in the background, in the target
 
-    @classmethod
-    def of(cls, known: Frequent) -> LossPair:
-        scale = known.total[1] / max(known.total[0], 1)
-        return cls(known, known.counts * np.array([scale, 1.0]))
+def token_losses(words: Words, look_up: Callable[[np.ndarray], np.ndarray], sums: np.ndarray) -> np.ndarray:
+    """Loss in bits of each token, under the background and the target model.
 
-    def losses(self, words: Words) -> np.ndarray:
-        """Loss in bits of each token, under the background and the target model."""
-        single, pair, opens = words_and_pairs(words)
-        known, counts = self.known, np.concatenate([self.counts, np.zeros((1, 2))])  # place -1 is the unknown word
-        is_word, tokens = known.codes % np.uint64(2) == 0, known.total[1] / 2
-        rest = np.maximum(tokens - self.counts[is_word].sum(0), 0)
-        word = known.find(single)
-        alone = (np.where((word >= 0)[:, None], counts[word], rest) + 1) / (tokens + is_word.sum() + 1)
-        context = np.where(opens, -1, np.concatenate([word[-1:], word[:-1]]))
-        together = np.where((context >= 0)[:, None], counts[known.find(pair)], 0.0)
-        return -np.log2((together + PRIOR * alone) / (counts[context] + PRIOR))
-
-
-def fit(docs: DataFrame, target: Column, vocabulary: int = VOCABULARY) -> LossPair:
-    """Count the words and pairs of all texts, and of those for which ``target`` is true."""
-    return LossPair.of(count_ngrams(docs, counted, target, per_word=2, kept=vocabulary))
-
-
-def losses(text: Column, docs: DataFrame, models: LossPair) -> Column:
-    """Score whole texts: struct of ``n_tokens``, and the mean ``target_loss`` and ``background_loss`` of a token.
-
-    Losses of texts without words (also null ones) are null.
+    The background counts are scaled down to the size of the target's, so both are smoothed alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    @F.arrow_udf("struct<n_tokens: long, target_loss: double, background_loss: double>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        both = shared.value
-        for batch in batches:
-            parts = [np.zeros((0, 3))]
-            for texts in slices(batch):
-                words = text_words(texts)
-                sums = np.concatenate([np.zeros((1, 2)), np.cumsum(both.losses(words), axis=0)])
-                counts = np.diff(words.first)[:, None]
-                parts.append(np.hstack([counts, np.diff(sums[words.first], axis=0) / np.maximum(counts, 1)]))
-            n, background, target = np.concatenate(parts).T
-            columns = [pa.array(n.astype(np.int64)), *(pa.array(x, mask=n == 0) for x in (target, background))]
-            yield pa.StructArray.from_arrays(columns, ["n_tokens", "target_loss", "background_loss"])
-
-    return score(text)
+    n_known, n_all, tokens = sums[:3]
+    scale = np.array([tokens / max(n_all, 1), 1.0])
+    opens = words_and_pairs(words)[2]
+    counts = look_up(counted(words).hashes).reshape(-1, 2, 2)  # of the word and of the pair: in all texts, in the target
+    known = counts[:, :, :1] > RARE
+    word, pair = np.moveaxis(np.where(known, counts * scale, 0.0), 1, 0)
+    alone = (np.where(known[:, 0], word, sums[3:] * scale) + 1) / (tokens + n_known + 1)
+    follows = ~opens[:, None] & np.concatenate([known[-1:, 0], known[:-1, 0]])
+    context = np.where(follows, np.concatenate([word[-1:], word[:-1]]), 0.0)
+    return -np.log2((np.where(follows, pair, 0.0) + PRIOR * alone) / (context + PRIOR))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Compare every document with the good ones: doc_id, n_tokens, target_loss, background_loss and difference.
 
-    The target is every document that ``labels`` marks as good and not toxic, the background the whole corpus.  The
-    lower the ``difference`` of the losses, the more a document reads like the target.  It is null without words, and 0
-    for all if there is no target.
+    The target is every document that ``labels`` marks as good and not toxic, the background the whole corpus.  Losses
+    are means over a text's tokens.  The lower their ``difference``, the more a document reads like the target.  It is
+    null without words, and 0 for all if there is no target.
     """
     chosen = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
-    good = chosen.where("good and not coalesce(toxic, false)").select("doc_id", F.lit(True).alias("good"))
-    good = good.hint("merge")  # labels grow with the corpus and are never sent to all tasks
-    models = fit(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
-    scored = docs.select("doc_id", losses(F.col("text"), docs, models).alias("_l")).select("doc_id", "_l.*")
+    good = chosen.where("doc_id is not null and good and not coalesce(toxic, false)")
+    rows = docs.select("doc_id", "text", F.lit(False).alias("label")).union(good.select("doc_id", F.lit(None).cast("string"), F.lit(True)))
+    size = docs.select(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+
+    def ngrams(table: pa.Table) -> tuple[Words, np.ndarray]:
+        found = counted(text_words(table["text"].combine_chunks()))
+        target = pc.is_in(table["doc_id"], table.filter(table["label"])["doc_id"])  # a document's label is in its slice
+        return found, target.to_numpy().astype(np.int64)[found.rows()]
+
+    def score(table: pa.Table, look_up: Callable[[np.ndarray], np.ndarray], sums: np.ndarray) -> pa.Table:
+        words = text_words(table["text"].combine_chunks())
+        totals = np.concatenate([np.zeros((1, 2)), np.cumsum(token_losses(words, look_up, sums), axis=0)])
+        n = np.diff(words.first)
+        background, target = (np.diff(totals[words.first], axis=0) / np.maximum(n, 1)[:, None]).T
+        losses = [pa.array(x, mask=n == 0) for x in (target, background)]
+        scored = pa.table([table["doc_id"], pa.array(n, pa.int64()), *losses], ["doc_id", "n_tokens", "target_loss", "background_loss"])
+        return scored.filter(pc.invert(table["label"]))
+
+    schema = "doc_id long, n_tokens long, target_loss double, background_loss double"
+    scored = with_counts(rows, size, ngrams, score, schema, vocabulary_sums)
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

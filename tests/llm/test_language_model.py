@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
 
-from carechain.llm import counts, language_model, near_copies
+from carechain.llm import frequencies, language_model, near_copies
 from tests.llm.conftest import prose
 from tests.llm.test_contamination import words
 
@@ -65,14 +66,36 @@ def test_no_target_and_no_documents(spark, odd_documents, no_documents):
     assert language_model.score_documents(no_documents, labels).count() == 0
 
 
-def test_counts_keep_only_what_is_frequent(spark, monkeypatch):
-    monkeypatch.setattr(counts, "PART_BYTES", 5000)
-    monkeypatch.setattr(counts, "HELD", 700)
+def test_losses_use_rare_words_of_a_larger_corpus(spark):
+    """Words seen ten times, in target texts only, tell the models apart also beside 55 million bytes of other text."""
+    docs = [(i, " ".join(f"{w} rare{w}" for w in range(20))) for i in range(10)]
+    docs += [(100 + i, " ".join(map(str, range(10**6 + i * 140_000, 10**6 + (i + 1) * 140_000)))) for i in range(50)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(5)] + [(100, 1, 0)], "doc_id long, quality int, toxic int")
+    rows = language_model.score_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(8), labels).collect()
+    assert len(rows) == len(docs) and all(r.background_loss < 15 for r in rows if r.doc_id < 10)
+    assert max(r.difference for r in rows if r.doc_id < 10) < min(r.difference for r in rows if r.doc_id >= 100) - 0.5
+
+
+def test_counts_are_exact_for_every_ngram(spark, monkeypatch):
+    monkeypatch.setattr(frequencies, "PART_BYTES", 5000)
+    monkeypatch.setattr(frequencies, "SLICE_BYTES", 7000)
     docs = [(i, prose(i % 7, 50) if i % 2 else prose(i, 50)) for i in range(300)]
     frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
-    found = counts.count_ngrams(frame, near_copies.text_shingles, F.col("doc_id") < 100, kept=20_000)
-    every = Counter(tuple(words(t)[i : i + 5]) for _, t in docs for i in range(46))
-    some = Counter(tuple(words(t)[i : i + 5]) for d, t in docs if d < 100 for i in range(46))
-    often = [s for s, n in every.items() if n > found.least]
-    assert sorted(map(tuple, found.counts.tolist())) == sorted((every[s], some[s]) for s in often)
-    assert found.total.tolist() == [every.total(), some.total()] and found.parts > 5 and len(often) <= 20_000
+
+    def shingles_of(table):
+        found = near_copies.text_shingles(near_copies.text_words(table["text"].combine_chunks()))
+        return found, (table["doc_id"].to_numpy() < 100).astype(int)[found.rows()]
+
+    def listed(table, look_up, sums):
+        found = shingles_of(table)[0]
+        counts, cuts = look_up(found.hashes), found.first
+        rows = [sorted(map(tuple, counts[a:b].tolist())) for a, b in zip(cuts, cuts[1:])]
+        return pa.table({"doc_id": table["doc_id"], "counts": [str(r) for r in rows], "sums": [str(sums.tolist())] * len(rows)})
+
+    add = lambda codes, counts: np.append(counts.sum(0), len(codes))
+    size = sum(len(t) for _, t in docs)
+    rows = frequencies.with_counts(frame, size, shingles_of, listed, "doc_id long, counts string, sums string", add).collect()
+    own = {d: {tuple(words(t)[i : i + 5]) for i in range(46)} for d, t in docs}
+    every, some = Counter(s for o in own.values() for s in o), Counter(s for d, o in own.items() if d < 100 for s in o)
+    assert {r.doc_id: r.counts for r in rows} == {d: str(sorted((every[s], some[s]) for s in o)) for d, o in own.items()}
+    assert {r.sums for r in rows} == {str([every.total(), some.total(), len(every)])} and size > 10 * 7000
