@@ -49,12 +49,11 @@ def nearest_pivots(embedding: Column, pivots: Broadcast) -> Column:
     return nearest(embedding)
 
 
-def comparable(vectors: DataFrame) -> DataFrame:
-    """Vectors that can be like others: with an id, a label, no null or non-finite component, and not zero."""
+def comparable() -> Column:
+    """Whether a row's vector can be like others: with an id, a label, no null or non-finite component, and not zero."""
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vectors.where("vec_id is not null and label is not null and embedding is not null").where(
-        ~bad & F.exists("embedding", lambda x: x != 0)
-    )
+    named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
+    return F.coalesce(named & ~bad & F.exists("embedding", lambda x: x != 0), F.lit(False))
 
 
 def compare_lists(lists: DataFrame, least: float, shared: int) -> DataFrame:
@@ -105,7 +104,7 @@ def linked_vectors(vectors: DataFrame, least: float = SIMILARITY, shared: int =
     repeated vec_id with equal vectors counts as two vectors.
     """
     vectors = vectors.select("vec_id", "label", "embedding")
-    usable = comparable(vectors).withColumn("size", F.size("embedding"))
+    usable = vectors.where(comparable()).withColumn("size", F.size("embedding"))
     same = ["label", "size", "embedding"]
     different = stored(usable.groupBy(*same).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
 
@@ -126,7 +125,7 @@ def linked_vectors(vectors: DataFrame, least: float = SIMILARITY, shared: int =
         F.coalesce("component", "node").alias("component_id"),
     )
     linked = usable.join(results, same).select("vec_id", "n_links", "component_id")
-    alone = vectors.join(usable.select("vec_id").distinct(), "vec_id", "left_anti").select(
+    alone = vectors.where(~comparable()).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
     )
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

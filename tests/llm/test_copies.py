@@ -122,3 +122,9 @@ def test_vectors_against_all_pairs(spark, monkeypatch):
     components = grouped([r[0] for r in table], pairs)
     assert np.mean([got[i].component_id == components[i] for i in components]) > 0.97
     assert vector_copies.linked_vectors(frame.where("false")).count() == 0
+
+
+def test_unusable_vector_with_a_repeated_id_stays(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], None), (1, None, 0), (2, [0.0, 1.0], 0)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert sorted(r.vec_id for r in vector_copies.linked_vectors(frame).collect()) == [1, 1, 1, 2]
