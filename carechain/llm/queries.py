@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carechain.context import work_dir
-from carechain.llm import bpe, contamination, language_model, licenses, near_copies, quality, shards, token_files, vector_copies, warc
+from carechain.llm import alignment, bpe, contamination, language_model, licenses, near_copies, quality, shards, token_files, vector_copies, warc
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def training_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which licences does each document name?"""
     return licenses.license_labels(table(spark, base_dir, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where do the tokens of two vocabularies end together in each document, and how usual are these pairs?"""
+    return alignment.align_tokenizers(table(spark, base_dir, "documents"))
