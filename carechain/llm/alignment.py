@@ -34,7 +34,7 @@ PIECE = 512
 #: Text bytes aligned together; a longer text is aligned alone.
 BLOCK_BYTES = 1 << 20
 #: Ids of words that a worker remembers; beyond that it starts anew.
-REMEMBERED = 5 << 20
+REMEMBERED = 3 << 20
 #: Neither tokenizer has a token across a space that follows no white space; each word here opens with one.
 _WORDS = re.compile(r" \s*+(?:\S++(?:[^\S ]\s*+)?)*+")
 #: Texts without this are cut at every space.
@@ -294,9 +294,10 @@ def align_tokenizers(docs: DataFrame, path_a: str | None = None, path_b: str | N
 
     @F.arrow_udf("n_best long, count_sum long")
     def usual(links: pa.Array) -> pa.Array:
-        at, values = links.offsets.to_numpy(), links.values.to_numpy()
-        sums = [np.concatenate([[0], np.cumsum(x[values])])[at] for x in (is_best, counts)]
-        return pa.StructArray.from_arrays([pa.array(np.diff(x).astype(np.int64)) for x in sums], ["n_best", "count_sum"])
+        at, values = links.offsets.to_numpy().tolist(), links.values.to_numpy()
+        own = [values[low:high] for low, high in zip(at, at[1:])]
+        sums = [pa.array([int(x[text].sum()) for text in own], pa.int64()) for x in (is_best, counts)]
+        return pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
 
     return aligned.withColumn("usual", usual("links")).select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "usual.n_best", "usual.count_sum", "groups_sha256"
