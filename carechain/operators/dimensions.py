@@ -5,7 +5,8 @@ time.  ``supplier_history`` computes the same result for any number of extracts
 in one pass: per supplier, an extract opens a version exactly when its tracked
 values differ from those of the previous extract that carried the supplier,
 because an open version always holds the tracked values of the last extract
-that saw it.  ``apply_supplier_extract`` is the one-extract step for daily runs.
+that saw it.  ``opened_versions`` goes on from versions kept by
+earlier runs.
 """
 
 from __future__ import annotations
@@ -155,58 +156,32 @@ def _tracked() -> Column:
     return F.struct(*[F.col(c) for c in TRACKED_SUPPLIER_COLUMNS])
 
 
-def supplier_history(staged: DataFrame) -> DataFrame:
-    """Type 2 history of staged supplier extracts, as if applied in extract-date order.
+def opened_versions(staged: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """Rows of the staged extracts that open a version, as if applied in ``extract_date`` order.
 
-    Two windows over the same ``supplier_id`` partitioning (one shuffle): ``lag``
-    finds the extracts whose tracked values changed, ``lead`` closes each version
-    when the next one opens.
+    A supplier's first row does, and each one whose tier, score, active flag or e-mail (NULL equal to NULL) differs from
+    the extract before that had the supplier.  Other changes and absent suppliers open nothing.  ``kept`` holds the
+    versions of earlier extracts.
     """
-    per_extract = one_row_per_supplier(staged)
+    rows = one_row_per_supplier(staged).select(*SUPPLIER_COLUMNS, "extract_date", F.lit(True).alias("_new"))
+    if kept is not None:
+        last = keep_first(kept, ["supplier_id"], [F.col("extract_date").desc()])
+        rows = rows.unionByName(last.select(*SUPPLIER_COLUMNS, "extract_date", F.lit(False).alias("_new")))
     w = Window.partitionBy("supplier_id").orderBy("extract_date")
-    prev = F.lag(_tracked()).over(w)
-    first = F.row_number().over(w) == 1
-    flagged = per_extract.withColumn("_opens", first | ~_tracked().eqNullSafe(prev))
-    versions = flagged.where("_opens").withColumn("valid_from", utc_midnight("extract_date"))
-    wv = Window.partitionBy("supplier_id").orderBy("valid_from")
-    versions = versions.withColumn("valid_to", F.lead("valid_from").over(wv))
-    return versions.select(*SUPPLIER_COLUMNS, "valid_from", "valid_to")
-
-
-def apply_supplier_extract(history: DataFrame | None, extract: DataFrame, extract_date: date) -> DataFrame:
-    """Apply one staged extract, taken at ``extract_date`` 00:00 UTC, to a history.
-
-    A new supplier opens a version; a change of tier, score, active flag or
-    e-mail (NULL equal to NULL) closes the open version and opens another;
-    other changes and absent suppliers leave the history alone.  The caller
-    applies extracts in date order and skips extracts already applied.
-    """
-    rows = one_row_per_supplier(extract.withColumn("extract_date", F.lit(extract_date)))
-    rows = rows.withColumn("valid_from", utc_midnight("extract_date")).withColumn(
-        "valid_to", F.lit(None).cast("timestamp")
-    )
-    rows = rows.select(*SUPPLIER_COLUMNS, "valid_from", "valid_to")
-    if history is None:
-        return rows
-    is_open = F.col("valid_to").isNull()
-    open_v = history.where(is_open)
-    closed = history.where(~is_open)
-    o, n = open_v.alias("o"), rows.alias("n")
-    joined = o.join(n, F.col("o.supplier_id") == F.col("n.supplier_id"), "full")
-    o_tracked = F.struct(*[F.col(f"o.{c}") for c in TRACKED_SUPPLIER_COLUMNS])
-    n_tracked = F.struct(*[F.col(f"n.{c}") for c in TRACKED_SUPPLIER_COLUMNS])
-    has_o, has_n = F.col("o.supplier_id").isNotNull(), F.col("n.supplier_id").isNotNull()
-    changed = has_o & has_n & ~o_tracked.eqNullSafe(n_tracked)
-    marked = joined.withColumn("_changed", changed).withColumn("_has_o", has_o).withColumn("_has_n", has_n)
-    kept_open = marked.where(F.col("_has_o")).select(
-        *[F.col(f"o.{c}") for c in SUPPLIER_COLUMNS],
-        F.col("o.valid_from"),
-        F.when(F.col("_changed"), F.col("n.valid_from")).alias("valid_to"),
-    )
-    opened = marked.where(F.col("_has_n") & (~F.col("_has_o") | F.col("_changed"))).select(
-        *[F.col(f"n.{c}") for c in SUPPLIER_COLUMNS], F.col("n.valid_from"), F.col("n.valid_to")
-    )
-    return closed.unionByName(kept_open).unionByName(opened)
+    same = (F.row_number().over(w) > 1) & _tracked().eqNullSafe(F.lag(_tracked()).over(w))
+    return rows.withColumn("_opens", ~same).where("_opens and _new").drop("_opens", "_new")
+
+
+def with_end_dates(versions: DataFrame) -> DataFrame:
+    """Versions valid from 00:00 UTC of the extract that opened them until the next one of the supplier opens."""
+    w = Window.partitionBy("supplier_id").orderBy("valid_from")
+    starts = versions.withColumn("valid_from", utc_midnight("extract_date"))
+    return starts.withColumn("valid_to", F.lead("valid_from").over(w)).select(*SUPPLIER_COLUMNS, "valid_from", "valid_to")
+
+
+def supplier_history(staged: DataFrame) -> DataFrame:
+    """Type 2 history of staged supplier extracts: one shuffle on ``supplier_id`` serves both steps."""
+    return with_end_dates(opened_versions(staged))
 
 
 def supplier_dimension(history: DataFrame) -> DataFrame:

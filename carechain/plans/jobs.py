@@ -29,8 +29,6 @@ from carechain.operators.curation import (
     stamp_run,
 )
 from carechain.operators.dedupe import keep_first
-from carechain.operators.dimensions import apply_supplier_extract
-from carechain.operators.incremental import VersionedTable, apply_batch
 from carechain.operators.validation import (
     REASON,
     inventory_checks,
@@ -136,45 +134,6 @@ def quality_job(spark: SparkSession, table: DataFrame, rules: list, entity: str,
     return written
 
 
-# ----------------------------------------------------------------------------- stateful loads
-
-def load_fact_batch(spark: SparkSession, store_root: str, batch: DataFrame, batch_day: str, keys: list[str],
-                    date_col: str, lookback_days: int = 0, floor: dt.date | None = None) -> DataFrame:
-    """Apply one landing day's staged rows to a persisted fact target.
-
-    The target after the batch is written as a new version; the version it was
-    computed from is left untouched, so rerunning the batch after a stop gives
-    the same target.
-    """
-    table = VersionedTable(spark, store_root, "batch")
-    previous = table.before(batch_day)
-    new_target = apply_batch(previous, batch, keys, date_col, lookback_days, floor)
-    table.write(new_target, batch_day)
-    return table.read(batch_day)
-
-
-def snapshot_suppliers(spark: SparkSession, store_root: str, staged: DataFrame) -> DataFrame:
-    """Apply every staged extract newer than the last applied one, in date order.
-
-    The history after each extract is a complete version named by the extract
-    date; a restart resumes at the first extract without a committed version,
-    and an extract already applied is skipped, so a replay changes nothing.
-    """
-    table = VersionedTable(spark, store_root, "extract")
-    applied = table.versions()
-    dates = sorted(r["extract_date"] for r in staged.select("extract_date").distinct().collect())
-    history = table.read() if applied else None
-    for day in dates:
-        label = day.isoformat()
-        if applied and label <= applied[-1]:
-            continue
-        extract = staged.where(F.col("extract_date") == F.lit(day)).drop("extract_date")
-        history = apply_supplier_extract(history, extract, day)
-        table.write(history, label)
-        history = table.read(label)
-    return history
-
-
 # ----------------------------------------------------------------------------- daily run
 
 class DailyRunStopped(RuntimeError):

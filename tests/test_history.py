@@ -7,9 +7,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from carechain.operators.dimensions import apply_supplier_extract, supplier_dimension, supplier_history
+from carechain.operators.dimensions import (
+    TRACKED_SUPPLIER_COLUMNS,
+    one_row_per_supplier,
+    supplier_dimension,
+    supplier_history,
+)
 from carechain.operators.staging import stage_suppliers
-from carechain.plans.jobs import snapshot_suppliers
+from carechain.plans.warehouse import keep_supplier_history
 from carechain.sources.feeds import read_table
 
 COLS = ["supplier_id", "reliability_tier", "reliability_score", "is_active", "contact_email", "city",
@@ -20,18 +25,24 @@ def _rows(df):
     return sorted((tuple(r[c] for c in COLS) for r in df.collect()), key=lambda t: [(v is None, str(v)) for v in t])
 
 
-def _sequential(spark, staged):
-    history = None
-    for (day,) in sorted(staged.select("extract_date").distinct().collect()):
-        extract = staged.where(F.col("extract_date") == F.lit(day)).drop("extract_date")
-        history = apply_supplier_extract(history, extract, day)
-        history = spark.createDataFrame(history.collect(), history.schema)
-    return history
+def _sequential(staged):
+    """The history by plain steps: one extract after the other, one open version per supplier."""
+    history, current = [], {}
+    for row in one_row_per_supplier(staged).orderBy("extract_date").collect():
+        start = dt.datetime.combine(row["extract_date"], dt.time())
+        old = current.get(row["supplier_id"])
+        if old and all(old[c] == row[c] for c in TRACKED_SUPPLIER_COLUMNS):
+            continue
+        if old:
+            old["valid_to"] = start
+        current[row["supplier_id"]] = row.asDict() | {"valid_from": start, "valid_to": None}
+        history.append(current[row["supplier_id"]])
+    return sorted((tuple(r[c] for c in COLS) for r in history), key=lambda t: [(v is None, str(v)) for v in t])
 
 
 def test_one_pass_history_equals_extract_by_extract(spark, sf0001):
     staged = stage_suppliers(read_table(spark, sf0001, "supplier_feed"))
-    assert _rows(supplier_history(staged)) == _rows(_sequential(spark, staged))
+    assert _rows(supplier_history(staged)) == _sequential(staged)
 
 
 def test_history_laws(spark, sf0001):
@@ -71,10 +82,9 @@ def test_store_replay_and_restart(spark, sf0001, scratch):
     staged = stage_suppliers(read_table(spark, sf0001, "supplier_feed"))
     days = sorted(r[0] for r in staged.select("extract_date").distinct().collect())
     root = f"{scratch}/history"
-    # A stop after the first half of the extracts, then a restart over all of them.
-    snapshot_suppliers(spark, root, staged.where(F.col("extract_date") <= F.lit(days[len(days) // 2])))
-    resumed = snapshot_suppliers(spark, root, staged)
-    replayed = snapshot_suppliers(spark, root, staged)
-    want = _rows(supplier_history(staged))
-    assert _rows(resumed) == want
-    assert _rows(replayed) == want
+    keep_supplier_history(spark, staged.where(F.col("extract_date") <= F.lit(days[len(days) // 2])), root)
+    resumed = _rows(keep_supplier_history(spark, staged, root))
+    files = sorted(spark.read.option("recursiveFileLookup", True).parquet(f"{root}/supplier_versions").inputFiles())
+    replayed = _rows(keep_supplier_history(spark, staged, root))
+    assert resumed == replayed == _rows(supplier_history(staged))
+    assert sorted(spark.read.option("recursiveFileLookup", True).parquet(f"{root}/supplier_versions").inputFiles()) == files

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from carechain.operators import incremental
 from carechain.context import RunContext
 from carechain.operators.facts import inventory_batches
 from carechain.operators.incremental import BATCH, apply_batch, replay_landings, sync_columns, upsert
-from carechain.plans.jobs import load_fact_batch
 from carechain.sources.feeds import read_table
 
 D = dt.date
@@ -87,15 +87,19 @@ def test_real_batches_replay_equals_sequential(spark, sf0001):
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_persisted_batches_rerun_gives_same_target(spark, scratch):
-    rows = [(D(2024, 1, 1), "A", D(2024, 1, 1), 1), (D(2024, 1, 2), "B", D(2024, 1, 2), 2)]
-    staged = spark.createDataFrame(rows, f"{BATCH} date, k string, d date, q int")
-    root = f"{scratch}/fact"
-    for day in ("2024-01-01", "2024-01-02"):
-        batch = staged.where(F.col(BATCH) == F.lit(D.fromisoformat(day))).drop(BATCH)
-        first = _rows(load_fact_batch(spark, root, batch, day, ["k"], "d"), ["k", "q"])
-    again = _rows(load_fact_batch(spark, root, batch, "2024-01-02", ["k"], "d"), ["k", "q"])
-    assert first == again == [("A", 1), ("B", 2)]
+@pytest.mark.parametrize("lookback", [2, 5])
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_keys_that_move_to_earlier_dates(spark, seed, lookback):
+    """A key that held the latest date is re-sent with an earlier one, so the watermark falls."""
+    pick = random.Random(seed)
+    first = D(2024, 3, 1)
+    rows = {(day, key): first + dt.timedelta(days=day + pick.randint(-6, 4)) for day in range(9) for key in pick.sample("ABCDEFG", 3)}
+    staged = spark.createDataFrame(
+        [(first + dt.timedelta(days=day), key, date, n) for n, ((day, key), date) in enumerate(rows.items())],
+        f"{BATCH} date, k string, d date, q int",
+    )
+    want = _sequential(spark, staged, ["k"], "d", lookback)
+    assert _rows(replay_landings(staged, ["k"], "d", lookback), ["k", "d", "q"]) == _rows(want, ["k", "d", "q"])
 
 
 def test_rows_refused_by_the_floor_do_not_lift_the_watermark(spark):
