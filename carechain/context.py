@@ -11,8 +11,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 
-def _default_as_of() -> datetime:
-    return datetime(2025, 1, 2, 0, 0, 0)
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
 @dataclass(frozen=True)
@@ -22,12 +22,12 @@ class RunContext:
     ``run_date`` names the output folders of the run, ``job_name`` labels the rows
     it writes, ``as_of`` is the run time used by freshness checks and
     ``load_ts`` the load time stamped on curated rows.  All times are UTC and
-    naive.  Passing the clock in keeps reruns reproducible.
+    naive.  The clock is the real one unless passed in, which makes reruns reproducible.
     """
 
     run_date: str = "2025-01-01"
     job_name: str = "carechain-daily"
-    as_of: datetime = field(default_factory=_default_as_of)
+    as_of: datetime = field(default_factory=utc_now)
     load_ts: datetime | None = None
 
     @property
@@ -77,7 +77,3 @@ def work_dir(spark: SparkSession, name: str | None = None) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
-
-
-def utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)

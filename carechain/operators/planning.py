@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carechain.functions.codes import std_upper
-from carechain.functions.metrics import count_where, pct, ratio, round2
+from carechain.functions.metrics import count_where, ratio, round2
 from carechain.operators.curation import shipment_order, shipment_rows
 from carechain.operators.dedupe import keep_first
 from carechain.operators.validation import shipment_checks, split_valid
@@ -67,6 +67,12 @@ def reorder_backlog(positions: DataFrame, inbound: DataFrame) -> DataFrame:
     )
 
 
+def _exact_pct(value: Column, base: Column) -> Column:
+    """By how many percent ``value`` exceeds ``base``, in decimals: 220.01 exceeds 200 by 10.005, which rounds to 10.01."""
+    value, base = value.cast("decimal(18,4)"), base.cast("decimal(18,4)")
+    return F.when(base != 0, F.round((value - base) * 100 / base, 2)).cast("double")
+
+
 def order_budget_variance(spend: DataFrame, budgets: DataFrame) -> DataFrame:
     """Full spend of every order against the latest revision of its approved budget.
 
@@ -77,7 +83,7 @@ def order_budget_variance(spend: DataFrame, budgets: DataFrame) -> DataFrame:
         F.concat(F.lit("PO-"), F.col("order_id").cast("string")).alias("purchase_order_id"), "_b.*"
     )
     compared = spend.select("purchase_order_id", "total_value").join(latest, "purchase_order_id", "left").withColumn(
-        "variance_pct", pct(F.col("total_value") - F.col("approved_budget"), "approved_budget")
+        "variance_pct", _exact_pct(F.col("total_value"), F.col("approved_budget"))
     )
     variance = F.col("variance_pct")
     status = (

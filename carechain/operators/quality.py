@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carechain.context import utc_now
 from carechain.functions import rules as br
 from carechain.functions.dates import utc_timestamp
 from carechain.functions.metrics import count_where
@@ -138,7 +139,7 @@ def _failures(r: Rule, as_of: dt.datetime) -> tuple[Column, Column]:
 def run_rules(df: DataFrame, rules: list[Rule], entity: str, run_date: str,
               as_of: dt.datetime | None = None) -> DataFrame:
     """One result row per active rule, from a single aggregation over ``df``."""
-    as_of = as_of or dt.datetime(2025, 1, 2)
+    as_of = as_of or utc_now()
     active = check_rules(df, rules)
     aggs = [F.count(F.lit(1)).alias("_total")]
     for i, r in enumerate(active):

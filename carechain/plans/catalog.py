@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carechain.context import RunContext, prepare_session, utc_now, work_dir
 from carechain.functions.codes import std_upper
 from carechain.functions.dates import INVENTORY_DATE_FORMATS, parse_date
-from carechain.operators import audits, kpis, planning, quality, reports
+from carechain.operators import audits, kpis, names, planning, quality, reports
 from carechain.operators.curation import (
     INVENTORY_JOB,
     PROCUREMENT_JOB,
@@ -45,13 +45,14 @@ from carechain.operators.staging import (
     stage_suppliers as _stage_suppliers,
 )
 from carechain.operators.validation import inventory_checks, procurement_checks, shipment_checks, tag
-from carechain.sources.feeds import read_table
+from carechain.sources.feeds import FEED_TABLES, read_table
+from carechain.sources.sinks import append_run
 
 RUN = RunContext()
 
 
 def _ctx(job: str, ctx: RunContext | None) -> RunContext:
-    return ctx or RUN.for_job(job)
+    return ctx or RunContext().for_job(job)
 
 
 def _feed(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -92,19 +93,26 @@ def _inventory_key():
     )
 
 
-def run_audit_log(spark, base_dir, ctx=None) -> DataFrame:
-    """Raw, curated, rejected and duplicate counts of the three curations (one aggregate each)."""
-    ctx = ctx or RUN
+def run_audit_log(spark, base_dir, run_date: str = RUN.run_date, job_name: str | None = None, root: str | None = None) -> DataFrame:
+    """Raw, curated, rejected and duplicate counts of the three curations (one aggregate each).
+
+    The rows are appended to the ``run_date`` folder of the audit table below ``root``, by default in a folder of the
+    run's own; a rerun adds its rows to them.  Returns the rows of this run.  Each carries ``job_name``, by default that
+    of its curation.
+    """
     created = utc_now().isoformat(timespec="seconds")
     parts = [
         audits.audit_counts(tag(_feed(spark, base_dir, "inventory_feed"), inventory_checks()), _inventory_key(),
-                            "inventory", INVENTORY_JOB, ctx.run_date, created),
+                            "inventory", job_name or INVENTORY_JOB, run_date, created),
         audits.audit_counts(tag(_feed(spark, base_dir, "shipment_feed"), shipment_checks()), F.col("id"),
-                            "shipments", SHIPMENT_JOB, ctx.run_date, created),
+                            "shipments", job_name or SHIPMENT_JOB, run_date, created),
         audits.audit_counts(tag(_feed(spark, base_dir, "procurement_feed"), procurement_checks()),
-                            F.col("order_id"), "procurement", PROCUREMENT_JOB, ctx.run_date, created),
+                            F.col("order_id"), "procurement", job_name or PROCUREMENT_JOB, run_date, created),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    counts = parts[0].unionByName(parts[1]).unionByName(parts[2]).collect()  # three rows
+    rows = spark.createDataFrame(counts, parts[0].schema)
+    append_run(rows, f"{root or work_dir(spark, 'audit')}/pipeline_runs", run_date)
+    return rows
 
 
 def quarantine_summary(spark, base_dir) -> DataFrame:
@@ -182,6 +190,18 @@ def load_fact_shipments(spark, base_dir, lookback_days: int = 0, ctx=None, dims=
     return load_shipment_fact(raw, dims or _dims(spark, base_dir), _ctx(SHIPMENT_JOB, ctx), lookback_days)
 
 
+def warehouse_load(spark, base_dir, root: str | None = None, lookback_days: int = 0, ctx=None) -> DataFrame:
+    """What did each landing day add to the kept facts, replace or fail to get in?
+
+    Brings the warehouse below ``root`` up to date first; a fresh folder is filled from the first landing day on.
+    """
+    from carechain.plans.warehouse import load_warehouse
+
+    feeds = {name: _feed(spark, base_dir, table) for name, table in FEED_TABLES.items()}
+    root = root or work_dir(spark, "warehouse")
+    return load_warehouse(spark, feeds, feeds, stage_procurement(spark, base_dir), root, _ctx("warehouse-load", ctx), lookback_days)
+
+
 def _facts(spark, base_dir):
     dims = _dims(spark, base_dir)
     return (load_fact_inventory(spark, base_dir, dims=dims), load_fact_shipments(spark, base_dir, dims=dims), dims)
@@ -202,6 +222,16 @@ def late_rows_lost(spark, base_dir) -> DataFrame:
     return audits.late_rows_lost(stage_inventory(spark, base_dir), load_fact_inventory(spark, base_dir), raw_keys)
 
 
+def product_name_links(spark, base_dir, min_similarity: float = 0.6) -> DataFrame:
+    """Which catalogue product is meant by a shipped or ordered product name that the catalogue lacks?"""
+    staged = stage_shipments(spark, base_dir).select("product_name").unionAll(stage_procurement(spark, base_dir).select("product_name"))
+    products = dim_product(spark, base_dir).select("product_id", "product_name")
+    counts = staged.where("product_name is not null").groupBy("product_name").agg(F.count("*").alias("row_count"))
+    missing = counts.join(products, "product_name", "left_anti")
+    linked = names.link_names(missing, products, min_similarity)
+    return missing.join(linked, "product_name").select("product_name", "row_count", "product_id", "matched_name", "similarity")
+
+
 def order_spend_rollup(spark, base_dir) -> DataFrame:
     return audits.order_spend_rollup(_feed(spark, base_dir, "procurement_feed"))
 

@@ -36,6 +36,8 @@ from carechain.operators.validation import (
     shipment_checks,
     tag,
 )
+from carechain.operators.staging import stage_inventory, stage_procurement, stage_shipments
+from carechain.plans.warehouse import load_warehouse, read_fact
 from carechain.sources.sinks import append_run, folder_column, write_curated, write_quality_log, write_run
 
 CURATION = {
@@ -151,16 +153,6 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters:
     Returns one record per step.  Raises ``DailyRunStopped`` when a required
     feed is missing or a required inventory day has no curated rows.
     """
-    from carechain.operators.dimensions import (
-        date_dimension,
-        hospital_dimension,
-        product_dimension,
-        supplier_dimension,
-        supplier_history,
-    )
-    from carechain.operators.facts import load_inventory_fact, load_shipment_fact, procurement_fact
-    from carechain.operators.staging import stage_inventory, stage_procurement, stage_shipments, stage_suppliers
-
     steps: list[dict] = []
     presence = quality.feed_presence(spark, feeds).collect()
     steps.append({"step": "feed_check", "status": "OK", "detail": {r["feed"]: r["status"] for r in presence}})
@@ -186,24 +178,10 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters:
             raise DailyRunStopped(f"no curated inventory for {[d.isoformat() for d in absent]}", steps)
     steps.append({"step": "partition_check", "status": "OK", "detail": [d.isoformat() for d in required_days]})
 
-    dims = {
-        "hospital": hospital_dimension(masters["hospitals"]),
-        "product": product_dimension(masters["products"]),
-        "supplier": supplier_dimension(supplier_history(stage_suppliers(feeds["suppliers"]))),
-    }
-    for name, df in dims.items():
-        df.write.mode("overwrite").parquet(f"{out_root}/marts/dim_{name}")
-    dims = {name: spark.read.parquet(f"{out_root}/marts/dim_{name}") for name in dims}
-    date_dimension(spark).write.mode("overwrite").parquet(f"{out_root}/marts/dim_date")
+    marts = f"{out_root}/marts"
     orders = stage_procurement(read_curated(spark, out_root, "procurement"))
-    procurement_fact(orders, dims["hospital"], dims["product"], dims["supplier"]).write.mode("overwrite").parquet(
-        f"{out_root}/marts/fact_procurement")
-    fi = load_inventory_fact(feeds["inventory"], dims, ctx)
-    fs = load_shipment_fact(feeds["shipments"], dims, ctx)
-    fi.write.mode("overwrite").parquet(f"{out_root}/marts/fact_inventory")
-    fs.write.mode("overwrite").parquet(f"{out_root}/marts/fact_shipments")
-    fi = spark.read.parquet(f"{out_root}/marts/fact_inventory")
-    fs = spark.read.parquet(f"{out_root}/marts/fact_shipments")
+    load_warehouse(spark, feeds, masters, orders, marts, ctx)
+    fi, fs = (read_fact(spark, marts, name) for name in ("fact_inventory", "fact_shipments"))
     summary = kpis.operational_summary(fi, fs)
     summary.write.mode("overwrite").parquet(f"{out_root}/marts/kpi_operational_summary")
     steps.append({"step": "marts", "status": "OK", "detail": ["dim_date", "dim_hospital", "dim_product", "dim_supplier",
@@ -214,7 +192,7 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters:
     tests = quality.model_tests(stage_inventory(read_curated(spark, out_root, "inventory")),
                                 stage_shipments(read_curated(spark, out_root, "shipments")),
                                 stage_procurement(read_curated(spark, out_root, "procurement")),
-                                fi, fs, summary, dims["hospital"], dt.date.fromisoformat(ctx.run_date))
+                                fi, fs, summary, spark.read.parquet(f"{marts}/dim_hospital"), dt.date.fromisoformat(ctx.run_date))
     tests.write.mode("overwrite").parquet(f"{out_root}/audit/model_tests/run_date={ctx.run_date}")
     failing = spark.read.parquet(f"{out_root}/audit/model_tests/run_date={ctx.run_date}").where("status = 'FAIL'")
     steps.append({"step": "model_tests", "status": "OK", "detail": {"failing_tests": failing.count()}})

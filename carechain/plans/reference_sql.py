@@ -59,7 +59,7 @@ curated_inventory as (
         case stock_status when 'STOCKOUT' then 100 when 'CRITICAL_LOW' then 80 when 'LOW' then 50 else 10 end
             as restock_urgency_score,
         '2025-01-01' as etl_run_date, 'inventory-curation' as etl_job_name,
-        timestamp '2025-01-02 00:00:00' as etl_load_ts
+        now() at time zone 'UTC' as etl_load_ts
     from inv_ranked where rn = 1
 )
 """
@@ -646,7 +646,7 @@ fact_inventory as (
         case f.stock_status when 'STOCKOUT' then 100 when 'CRITICAL_LOW' then 80 when 'LOW' then 50 else 10 end
             as restock_urgency_score,
         f.stock_status, f.stock_status in ('STOCKOUT', 'CRITICAL_LOW') as is_critical_shortage, f.record_date,
-        timestamp '2025-01-02 00:00:00' as etl_load_ts, timestamp '2025-01-02 00:00:00' as updated_at
+        now() at time zone 'UTC' as etl_load_ts, now() at time zone 'UTC' as updated_at
     from fact_rows f
     left join (select hospital_id, hospital_key from dim_hospital where is_active) h on h.hospital_id = f.hospital_id
     left join dim_product p on p.product_id = f.product_id
@@ -869,7 +869,7 @@ _SHIPMENT_COLUMNS = """shipment_id, supplier_id, supplier_name, hospital_id, des
 
 CURATE_SHIPMENTS = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + f"""
 select {_SHIPMENT_COLUMNS}, '2025-01-01' as etl_run_date, 'shipment-curation' as etl_job_name,
-    timestamp '2025-01-02 00:00:00' as etl_load_ts
+    now() at time zone 'UTC' as etl_load_ts
 from coded_shipments
 """
 
@@ -880,7 +880,7 @@ select upper(trim(shipment_id, ' ')) as shipment_id, supplier_id, supplier_name,
     quantity_shipped, shipment_cost::decimal(12,2) as shipment_cost, cost_per_unit::decimal(10,4) as cost_per_unit,
     freight_cost::decimal(12,2) as freight_cost, planned_transit_days, actual_transit_days, delivery_delay_days,
     sla_threshold_days, is_sla_met, is_critical, '2025-01-01' as etl_run_date,
-    timestamp '2025-01-02 00:00:00' as etl_load_ts
+    now() at time zone 'UTC' as etl_load_ts
 from coded_shipments
 where shipment_id is not null and supplier_id is not null and ship_date is not null and carrier is not null
   and carrier not in ('N/A', 'TBD', 'UNKNOWN')
@@ -890,7 +890,7 @@ CURATE_PROCUREMENT = _with(_SHIPMENT_ROWS, _PROCUREMENT_ROWS, _CODED) + """
 select purchase_order_id, hospital_id, supplier_id, order_date, ship_date, product_name, category, quantity_ordered,
     unit_price, total_order_value, budget_amount, cost_variance_pct, lead_time_days, po_status, approval_level,
     is_sla_met, '2025-01-01' as etl_run_date, 'procurement-curation' as etl_job_name,
-    timestamp '2025-01-02 00:00:00' as etl_load_ts
+    now() at time zone 'UTC' as etl_load_ts
 from coded_procurement
 """
 
@@ -899,7 +899,7 @@ select purchase_order_id, hospital_id, supplier_id, product_name, category, orde
     unit_price::decimal(10,4) as unit_price, total_order_value::decimal(14,2) as total_order_value,
     budget_amount::decimal(14,2) as budget_amount, cost_variance_pct::decimal(6,2) as cost_variance_pct,
     lead_time_days, po_status, approval_level, is_sla_met, '2025-01-01' as etl_run_date,
-    timestamp '2025-01-02 00:00:00' as etl_load_ts
+    now() at time zone 'UTC' as etl_load_ts
 from coded_procurement
 where purchase_order_id is not null and order_date is not null and quantity_ordered > 0
 """
@@ -917,7 +917,7 @@ select case when s.order_date between date '2006-01-01' and date '2030-12-31'
     s.unit_price::decimal(10,4) as unit_price, s.total_order_value::decimal(14,2) as total_order_value,
     s.budget_amount::decimal(14,2) as budget_amount, s.cost_variance_pct::decimal(6,2) as cost_variance_pct,
     s.lead_time_days::smallint as lead_time_days, s.po_status, s.approval_level, s.is_sla_met, s.order_date,
-    date '2025-01-01' as etl_run_date, timestamp '2025-01-02 00:00:00' as etl_load_ts
+    date '2025-01-01' as etl_run_date, now() at time zone 'UTC' as etl_load_ts
 from staged s
 left join (select supplier_id, md5(supplier_id || '-' || strftime(valid_from, '%Y-%m-%d %H:%M:%S')) as supplier_key
            from supplier_snapshot where valid_to is null) sup on sup.supplier_id = s.supplier_id

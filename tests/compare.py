@@ -67,7 +67,7 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return sorted(rows, key=_key)
 
 
-def same_rows(left: pd.DataFrame, right: pd.DataFrame, tol: float = 0.0101) -> tuple[bool, str]:
+def same_rows(left: pd.DataFrame, right: pd.DataFrame, tol: float = 1e-6) -> tuple[bool, str]:
     """Whether two results hold the same rows (any order); floats may differ by ``tol``."""
     if list(left.columns) != list(right.columns):
         return False, f"columns differ: {list(left.columns)} vs {list(right.columns)}"
@@ -82,7 +82,7 @@ def same_rows(left: pd.DataFrame, right: pd.DataFrame, tol: float = 0.0101) -> t
                 if x is None or y is None:
                     if x is not y:
                         return False, f"column {c}: {ra} vs {rb}"
-                elif abs(float(x) - float(y)) > tol * max(1.0, abs(float(y)) * 1e-9):
+                elif abs(float(x) - float(y)) > tol * max(1.0, abs(float(y)) * 1e-6):
                     return False, f"column {c}: {x} vs {y} in {ra} vs {rb}"
             elif isinstance(x, dt.date) and isinstance(y, dt.date) and not isinstance(x, dt.datetime):
                 if x != y:

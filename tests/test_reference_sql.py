@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import duckdb
+import pandas as pd
 import pytest
 
 from carechain.plans import catalog
@@ -20,6 +21,19 @@ QUERY_FUNCTIONS = {
 }
 
 
+#: Filled with the time of the run.
+LOAD_TIMES = ["etl_load_ts", "updated_at"]
+
+
+def _same(got, want):
+    """Compare all columns but load times, which must be recent in both."""
+    times = [c for c in LOAD_TIMES if c in want.columns]
+    for table in (got, want):
+        for c in times:
+            assert table.empty or (pd.Timestamp.now("UTC").tz_localize(None) - table[c]).abs().max() < pd.Timedelta(hours=1)
+    return same_rows(got.drop(columns=times, errors="ignore"), want.drop(columns=times))
+
+
 def _hash_text(text):
     return spark_hash(text)
 
@@ -38,7 +52,7 @@ def test_query_matches_reference_sql(spark, sf001, name):
     fn = QUERY_FUNCTIONS.get(name) or getattr(catalog, name)
     got = fn(spark, sf001).toPandas()
     want = _duck(sf001, statements()[name])
-    ok, why = same_rows(got, want)
+    ok, why = _same(got, want)
     assert ok, f"{name}: {why}"
 
 
@@ -47,7 +61,7 @@ def test_vendor_coded_query_matches_reference_sql(spark, sf001, name):
     fn = QUERY_FUNCTIONS.get(name) or getattr(catalog, name)
     got = fn(spark, sf001).toPandas()
     want = _duck(sf001, hashed_statements()[name])
-    ok, why = same_rows(got, want)
+    ok, why = _same(got, want)
     assert ok, f"{name}: {why}"
 
 
@@ -63,5 +77,5 @@ def test_query_matches_reference_sql_on_odd_tables(spark, data_root, name):
     fn = QUERY_FUNCTIONS.get(name) or getattr(catalog, name)
     got = fn(spark, str(odd)).toPandas()
     want = _duck(str(odd), sql)
-    ok, why = same_rows(got, want)
+    ok, why = _same(got, want)
     assert ok, f"{name}: {why}"

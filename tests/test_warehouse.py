@@ -40,7 +40,7 @@ def test_loads_in_steps_equal_one_load(spark, sf0001, inputs, scratch):
         stepped = warehouse.load_warehouse(spark, *inputs, steps, CTX, before=before)
     assert _rows(stepped) == log
     for name, query in (("fact_inventory", catalog.load_fact_inventory), ("fact_shipments", catalog.load_fact_shipments)):
-        expected = query(spark, sf0001)
+        expected = query(spark, sf0001, ctx=CTX)
         for root in (whole, steps):
             assert _rows(warehouse.read_fact(spark, root, name).select(expected.columns)) == _rows(expected)
     files = _files(spark, steps)
