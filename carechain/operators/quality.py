@@ -9,6 +9,7 @@ job writes them; ``enforce`` is a separate step so failures are logged first.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -175,6 +176,37 @@ def run_rules(df: DataFrame, rules: list[Rule], entity: str, run_date: str,
     return stats.select(F.inline(F.array(*structs)))
 
 
+def with_broken_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Add ``broken_rules``, what each record breaks: an array of (rule_id, column, severity); and ``is_quarantined``.
+
+    A record is quarantined when it breaks a rule of severity ERROR.  DUPLICATE marks every record of a repeated key, NULL
+    being a key like any other.  FRESHNESS judges whole tables and marks no record.
+    """
+    marks, columns = [], df.columns
+    for n, r in enumerate(check_rules(df, rules)):
+        if r.rule_type == "FRESHNESS":
+            continue
+        if r.rule_type == "DUPLICATE":
+            keys = list(r.params.get("key_columns", [r.column]))
+            own = [f"_key{n}_{k}" for k in keys]
+            repeated = df.groupBy(*[F.col(k).alias(o) for k, o in zip(keys, own)]).agg(F.count("*").alias(f"_n{n}"))
+            same = functools.reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(o)) for k, o in zip(keys, own)])
+            df = df.join(repeated.where(f"_n{n} > 1"), same, "left")
+            breaks = F.col(f"_n{n}").isNotNull()
+        elif r.rule_type == "NULL_CHECK":
+            breaks = F.col(r.column).isNull()
+        elif r.rule_type == "RANGE":
+            breaks = outside(r.column, r.params.get("min_value"), r.params.get("max_value"), r.params.get("inclusive", True))
+        else:
+            breaks = unlisted(r.column, r.params.get("values", []))
+        rule = F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.column).cast("string").alias("column"), F.lit(r.severity).alias("severity"))
+        marks.append(F.when(breaks, rule))
+    broken = F.array_compact(F.array(*marks)) if marks else F.lit(None).cast("array<struct<rule_id:string,column:string,severity:string>>")
+    return df.select(*columns, broken.alias("broken_rules")).withColumn(
+        "is_quarantined", F.coalesce(F.exists("broken_rules", lambda b: b["severity"] == "ERROR"), F.lit(False))
+    )
+
+
 def enforce(results: DataFrame) -> DataFrame:
     """Raise ``QualityGateError`` when any result has status FAIL; else return the results."""
     failed = [r["rule_id"] for r in results.where(F.col("status") == "FAIL").select("rule_id").collect()]

@@ -311,6 +311,23 @@ def procurement_quality_run(spark, base_dir, ctx=None) -> DataFrame:
                              ctx.run_date, ctx.as_of)
 
 
+def quality_gate(spark, base_dir, root: str | None = None, ctx=None, fail_on_error: bool = False) -> DataFrame:
+    """Which curated records break which quality rules, and which of them may not be loaded?
+
+    Results and quarantined records are written below ``root``, by default a fresh folder.  With ``fail_on_error`` a
+    broken ERROR rule then raises ``QualityGateError``, as it does in a load.
+    """
+    from carechain.plans import jobs
+
+    root = root or work_dir(spark, "quality-gate")
+    tables = {"inventory": curated_inventory, "shipments": curated_shipments, "procurement": curated_procurement}
+    curated = {}
+    for entity, curate in tables.items():  # stored, as a load finds them, because the gate reads them twice
+        curate(spark, base_dir, ctx=ctx).write.mode("overwrite").parquet(f"{root}/curated/{entity}")
+        curated[entity] = spark.read.parquet(f"{root}/curated/{entity}")
+    return jobs.quality_gate(spark, curated, root, ctx or RunContext(), fail_on_error=fail_on_error)
+
+
 def custom_rule_run(spark, base_dir, table: DataFrame | None = None, rules=None, entity: str = "inventory",
                     ctx=None) -> DataFrame:
     """Caller-supplied rules on any table; by default the inventory rules on curated inventory."""

@@ -38,7 +38,7 @@ from carechain.operators.validation import (
 )
 from carechain.operators.staging import stage_inventory, stage_procurement, stage_shipments
 from carechain.plans.warehouse import load_warehouse, read_fact
-from carechain.sources.sinks import append_run, folder_column, write_curated, write_quality_log, write_run
+from carechain.sources.sinks import append_run, folder_column, write_curated, run_folder, write_quality_log, write_run
 
 CURATION = {
     "inventory": dict(checks=inventory_checks, rows=inventory_rows, key="inventory_id", order=inventory_order,
@@ -136,6 +136,39 @@ def quality_job(spark: SparkSession, table: DataFrame, rules: list, entity: str,
     return written
 
 
+#: Rules and record id of each curated table.
+GATES = {
+    "inventory": (quality.INVENTORY_RULES, "inventory_id"),
+    "shipments": (quality.SHIPMENT_RULES, "shipment_id"),
+    "procurement": (quality.PROCUREMENT_RULES, "purchase_order_id"),
+}
+
+
+def quality_gate(spark: SparkSession, curated: dict[str, DataFrame], out_root: str, ctx: RunContext,
+                 gates: dict[str, tuple[list, str]] = GATES, fail_on_error: bool = True) -> DataFrame:
+    """Judge curated tables before they are loaded: log every rule's result, set offenders aside, then stop the load.
+
+    Offending records are written whole, with the rules they break, to ``quality_gate/<entity>/run_date=``, those that
+    may not be loaded under ``is_quarantined=true``.  Returns one row per record and rule broken.  A broken ERROR rule
+    raises ``QualityGateError`` once all tables are judged and written, unless ``fail_on_error`` is off.
+    """
+    listed = None
+    for entity, table in curated.items():
+        rules, record_id = gates[entity]
+        write_quality_log(quality.run_rules(table, rules, entity, ctx.run_date, ctx.as_of), f"{out_root}/audit/quality")
+        offenders = quality.with_broken_rules(table, rules).where(F.size("broken_rules") > 0)
+        path = run_folder(f"{out_root}/quality_gate/{entity}", ctx.run_date)
+        offenders.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("is_quarantined").parquet(path)
+        broken = spark.read.schema(offenders.schema).parquet(path).withColumn("broken", F.explode("broken_rules"))
+        found = broken.select(F.lit(entity).alias("entity"), "broken.rule_id", F.col(record_id).cast("string").alias("record_id"),
+                              "broken.column", "broken.severity", "is_quarantined")
+        listed = found if listed is None else listed.unionByName(found)
+    if fail_on_error:
+        log = spark.read.parquet(f"{out_root}/audit/quality")
+        quality.enforce(log.where((F.col("run_date") == ctx.run_date) & F.col("entity").isin(list(curated))))
+    return listed
+
+
 # ----------------------------------------------------------------------------- daily run
 
 class DailyRunStopped(RuntimeError):
