@@ -9,6 +9,8 @@ which are appended by design, are the one exception).
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,6 +31,7 @@ from carechain.operators.curation import (
     stamp_run,
 )
 from carechain.operators.dedupe import keep_first
+from carechain.operators.incremental import complete_versions
 from carechain.operators.validation import (
     REASON,
     inventory_checks,
@@ -179,54 +182,99 @@ class DailyRunStopped(RuntimeError):
         self.steps = list(steps or [])
 
 
-def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters: dict[str, DataFrame],
-              out_root: str, ctx: RunContext, required_days: tuple[dt.date, ...] | None = None) -> list[dict]:
-    """The daily dataflow: feed check, curations, KPIs, partition check, marts and tests.
+class StepLog:
+    """Which steps of a day's run are done, kept below ``runs/run_date=``.
+
+    A run that stopped goes on where it broke off; after a run that ended, the next one starts anew.
+    """
+
+    def __init__(self, spark: SparkSession, out_root: str, run_date: str, last: str):
+        self.spark, self.steps = spark, []
+        folder = run_folder(f"{out_root}/runs", run_date)
+        attempts = complete_versions(spark, folder, "attempt")
+        number = int(attempts[-1]) if attempts else 0
+        if not attempts or last in complete_versions(spark, f"{folder}/attempt={number:04}", "step"):
+            number += 1
+            self._write(f"{folder}/attempt={number:04}", "started")
+        self.folder = f"{folder}/attempt={number:04}"
+        self.done = complete_versions(spark, self.folder, "step")
+
+    def _write(self, path: str, text: str) -> None:
+        self.spark.createDataFrame([(text,)], "detail string").coalesce(1).write.mode("append").json(path)
 
-    Returns one record per step.  Raises ``DailyRunStopped`` when a required
-    feed is missing or a required inventory day has no curated rows.
+    def run(self, step: str, work: Callable[[], object], again: bool = False) -> None:
+        """Do a step unless it is done; ``again`` repeats it in any case, as checks must be."""
+        path = f"{self.folder}/step={step}"
+        if step in self.done and not again:
+            detail = json.loads(self.spark.read.schema("detail string").json(path).first()["detail"])
+        else:
+            detail = work()
+            if step not in self.done:
+                self._write(path, json.dumps(detail, default=str))
+        self.steps.append({"step": step, "status": "OK", "detail": detail})
+
+
+ENTITIES = ("inventory", "shipments", "procurement")
+
+
+def daily_run(spark: SparkSession, feeds: dict[str, DataFrame | None], masters: dict[str, DataFrame],
+              out_root: str, ctx: RunContext, required_days: tuple[dt.date, ...] | None = None,
+              enforce_rules: bool = False) -> list[dict]:
+    """The daily dataflow: feed check, curations, quality gate, KPIs, partition check, marts and tests.
+
+    Returns one record per step.  Raises ``DailyRunStopped`` when a required feed is missing or a required inventory day
+    has no curated rows, and ``QualityGateError`` when curated rows break an ERROR rule and ``enforce_rules`` is set;
+    without it they are logged and set aside.  The marts keep their facts and history and load new landing days only.
+    Started again for the same ``run_date`` after a stop, the run repeats its checks but no finished step.
     """
-    steps: list[dict] = []
-    presence = quality.feed_presence(spark, feeds).collect()
-    steps.append({"step": "feed_check", "status": "OK", "detail": {r["feed"]: r["status"] for r in presence}})
-    missing = [r["feed"] for r in presence if r["status"] == "MISSING"]
-    if missing:
-        raise DailyRunStopped(f"missing feeds: {missing}", steps)
-
-    for entity in ("inventory", "shipments", "procurement"):
-        res = curate_feed(spark, entity, feeds[entity], out_root, ctx.for_job(f"{entity}-curation"))
-        steps.append({"step": f"curate_{entity}", "status": "OK", "detail": res.counts})
-
-    curated = {e: read_curated(spark, out_root, e) for e in ("inventory", "shipments", "procurement")}
-    steps.append({"step": "kpis", "status": "OK", "detail": kpi_job(curated, out_root, ctx.for_job("kpi-aggregation"))})
-
-    inv = read_curated(spark, out_root, "inventory")
-    if required_days is None:
-        required_days = (dt.date.fromisoformat(ctx.run_date) - dt.timedelta(days=1),)
-    if required_days:
-        lo, hi = min(required_days), max(required_days)
-        gaps = {r["missing_date"] for r in quality.missing_days(spark, inv, lo, hi).collect()}
-        absent = sorted(d for d in required_days if d in gaps)
-        if absent:
-            raise DailyRunStopped(f"no curated inventory for {[d.isoformat() for d in absent]}", steps)
-    steps.append({"step": "partition_check", "status": "OK", "detail": [d.isoformat() for d in required_days]})
-
-    marts = f"{out_root}/marts"
-    orders = stage_procurement(read_curated(spark, out_root, "procurement"))
-    load_warehouse(spark, feeds, masters, orders, marts, ctx)
-    fi, fs = (read_fact(spark, marts, name) for name in ("fact_inventory", "fact_shipments"))
-    summary = kpis.operational_summary(fi, fs)
-    summary.write.mode("overwrite").parquet(f"{out_root}/marts/kpi_operational_summary")
-    steps.append({"step": "marts", "status": "OK", "detail": ["dim_date", "dim_hospital", "dim_product", "dim_supplier",
-                                                              "fact_procurement", "fact_inventory", "fact_shipments",
-                                                              "kpi_operational_summary"]})
-
-    summary = spark.read.parquet(f"{out_root}/marts/kpi_operational_summary")
-    tests = quality.model_tests(stage_inventory(read_curated(spark, out_root, "inventory")),
-                                stage_shipments(read_curated(spark, out_root, "shipments")),
-                                stage_procurement(read_curated(spark, out_root, "procurement")),
-                                fi, fs, summary, spark.read.parquet(f"{marts}/dim_hospital"), dt.date.fromisoformat(ctx.run_date))
-    tests.write.mode("overwrite").parquet(f"{out_root}/audit/model_tests/run_date={ctx.run_date}")
-    failing = spark.read.parquet(f"{out_root}/audit/model_tests/run_date={ctx.run_date}").where("status = 'FAIL'")
-    steps.append({"step": "model_tests", "status": "OK", "detail": {"failing_tests": failing.count()}})
-    return steps
+    log = StepLog(spark, out_root, ctx.run_date, last="model_tests")
+    curated = lambda: {e: read_curated(spark, out_root, e) for e in ENTITIES}
+    marts, day = f"{out_root}/marts", dt.date.fromisoformat(ctx.run_date)
+    required = (day - dt.timedelta(days=1),) if required_days is None else required_days
+
+    def check_feeds() -> dict:
+        found = {r["feed"]: r["status"] for r in quality.feed_presence(spark, feeds).collect()}
+        missing = [feed for feed, status in found.items() if status == "MISSING"]
+        if missing:
+            raise DailyRunStopped(f"missing feeds: {missing}", log.steps + [{"step": "feed_check", "status": "OK", "detail": found}])
+        return found
+
+    def judge() -> dict:
+        broken = quality_gate(spark, curated(), out_root, ctx, fail_on_error=enforce_rules)
+        return {r["rule_id"]: r["count"] for r in broken.groupBy("rule_id").count().collect()}
+
+    def check_days() -> list[str]:
+        if required:
+            gaps = {r["missing_date"] for r in quality.missing_days(spark, curated()["inventory"], min(required), max(required)).collect()}
+            absent = sorted(gaps.intersection(required))
+            if absent:
+                raise DailyRunStopped(f"no curated inventory for {[d.isoformat() for d in absent]}", log.steps)
+        return [d.isoformat() for d in required]
+
+    def build_marts() -> list[str]:
+        load_warehouse(spark, feeds, masters, stage_procurement(curated()["procurement"]), marts, ctx)
+        facts = [read_fact(spark, marts, name) for name in ("fact_inventory", "fact_shipments")]
+        kpis.operational_summary(*facts).write.mode("overwrite").parquet(f"{marts}/kpi_operational_summary")
+        return ["dim_date", "dim_hospital", "dim_product", "dim_supplier", "fact_procurement", "fact_inventory",
+                "fact_shipments", "kpi_operational_summary"]
+
+    def test_models() -> dict:
+        stored = curated()
+        tests = quality.model_tests(
+            stage_inventory(stored["inventory"]), stage_shipments(stored["shipments"]), stage_procurement(stored["procurement"]),
+            *(read_fact(spark, marts, name) for name in ("fact_inventory", "fact_shipments")),
+            spark.read.parquet(f"{marts}/kpi_operational_summary"), spark.read.parquet(f"{marts}/dim_hospital"), day,
+        )
+        path = write_run(tests, f"{out_root}/audit/model_tests", ctx.run_date)
+        return {"failing_tests": spark.read.parquet(path).where("status = 'FAIL'").count()}
+
+    log.run("feed_check", check_feeds, again=True)
+    for entity in ENTITIES:
+        job = ctx.for_job(f"{entity}-curation")
+        log.run(f"curate_{entity}", lambda: curate_feed(spark, entity, feeds[entity], out_root, job).counts)
+    log.run("quality_gate", judge)
+    log.run("kpis", lambda: kpi_job(curated(), out_root, ctx.for_job("kpi-aggregation")))
+    log.run("partition_check", check_days, again=True)
+    log.run("marts", build_marts)
+    log.run("model_tests", test_models)
+    return log.steps

@@ -79,7 +79,7 @@ def test_feed_presence_reports_a_missing_feed(spark, sf0001, scratch):
         jobs.daily_run(spark, feeds, {}, scratch, RunContext())
 
 
-def test_daily_run_end_to_end(spark, sf0001, scratch):
+def test_daily_run_end_to_end(spark, sf0001, scratch, monkeypatch):
     import datetime as dt
 
     feeds = {name: read_table(spark, sf0001, table) for name, table in
@@ -87,10 +87,15 @@ def test_daily_run_end_to_end(spark, sf0001, scratch):
               ("procurement", "procurement_feed"), ("suppliers", "supplier_feed"))}
     masters = {"hospitals": read_table(spark, sf0001, "hospital_feed"),
                "products": read_table(spark, sf0001, "product_feed")}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(jobs, "kpi_job", lambda *a: (_ for _ in ()).throw(OSError("lost")))
+        jobs.daily_run(spark, feeds, masters, scratch, RunContext(run_date="2024-12-24"))
+    curated = sorted(spark.read.parquet(f"{scratch}/curated/inventory").inputFiles())
     steps = jobs.daily_run(spark, feeds, masters, scratch, RunContext(run_date="2024-12-24"),
                            required_days=(dt.date(2024, 12, 23),))
+    assert sorted(spark.read.parquet(f"{scratch}/curated/inventory").inputFiles()) == curated  # not done again
     assert [s["step"] for s in steps] == ["feed_check", "curate_inventory", "curate_shipments", "curate_procurement",
-                                          "kpis", "partition_check", "marts", "model_tests"]
+                                          "quality_gate", "kpis", "partition_check", "marts", "model_tests"]
     tests = spark.read.parquet(f"{scratch}/audit/model_tests/run_date=2024-12-24")
     assert tests.count() == 34
     summary = spark.read.parquet(f"{scratch}/marts/kpi_operational_summary")
