@@ -9,6 +9,7 @@ which are appended by design, are the one exception).
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carechain.context import RunContext, utc_now
-from carechain.operators import kpis, quality
+from carechain.operators import audits, kpis, quality
 from carechain.operators.curation import (
     INVENTORY_COLUMNS,
     PROCUREMENT_COLUMNS,
@@ -41,6 +42,7 @@ from carechain.operators.validation import (
 )
 from carechain.operators.staging import stage_inventory, stage_procurement, stage_shipments
 from carechain.plans.warehouse import load_warehouse, read_fact
+from carechain.sources.feeds import INVENTORY_SCHEMA, PROCUREMENT_SCHEMA, SHIPMENT_SCHEMA, read_feed_csv, read_headed_csv
 from carechain.sources.sinks import append_run, folder_column, write_curated, run_folder, write_quality_log, write_run
 
 CURATION = {
@@ -139,6 +141,27 @@ def quality_job(spark: SparkSession, table: DataFrame, rules: list, entity: str,
     return written
 
 
+def ingest_csv(spark: SparkSession, files: dict[str, str], out_root: str, ctx: RunContext) -> DataFrame:
+    """Land CSV files of the raw feeds as typed tables, curate each feed from its table, and profile what landed.
+
+    ``files`` maps inventory, shipments and procurement to files or folders.  Inventory and shipments have a fixed order of
+    columns; procurement is read by its headings.  Tables go to ``landing/<feed>``.  Returns one row per feed and column of
+    the files: feed, column_name, row_count, filled_count and distinct_count.
+    """
+    readers = {
+        "inventory": lambda path: read_feed_csv(spark, path, INVENTORY_SCHEMA),
+        "shipments": lambda path: read_feed_csv(spark, path, SHIPMENT_SCHEMA),
+        "procurement": lambda path: read_headed_csv(spark, path, PROCUREMENT_SCHEMA),
+    }
+    profiles = []
+    for feed, path in files.items():
+        readers[feed](path).write.mode("overwrite").parquet(f"{out_root}/landing/{feed}")
+        landed = spark.read.parquet(f"{out_root}/landing/{feed}")
+        curate_feed(spark, feed, landed, out_root, ctx.for_job(f"{feed}-curation"))
+        profiles.append(audits.column_profile(landed.drop("landed_at")).select(F.lit(feed).alias("feed"), "*"))
+    return functools.reduce(DataFrame.unionByName, profiles)
+
+
 #: Rules and record id of each curated table.
 GATES = {
     "inventory": (quality.INVENTORY_RULES, "inventory_id"),

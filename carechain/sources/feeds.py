@@ -113,16 +113,42 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+#: Texts may hold commas, line breaks and doubled quotes, and keep their padding.  An empty field is NULL.
+CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE", "emptyValue": ""}
+
+
+def _without_empty_texts(df: DataFrame) -> DataFrame:
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if kind == "string" else c for c, kind in df.dtypes])
+
+
+def _with_landing_time(df: DataFrame) -> DataFrame:
+    return df.select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
+
+
+def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Header CSV whose columns are found by their normalised headings, in any order, plus ``landed_at``.
+
+    Only the header line is read ahead.  Declared columns get their type, a field that does not fit it becomes NULL, and a
+    column that the files lack is NULL throughout; undeclared ones are texts.
+    """
+    found = [normalize_header(c) for c in spark.read.options(**CSV_OPTIONS).csv(path).columns]
+    types = {f.name: f.dataType for f in schema.fields}
+    in_files = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in found])
+    df = _with_landing_time(spark.read.schema(in_files).options(**CSV_OPTIONS).csv(path))
+    df = df.withColumns({c: F.lit(None).cast(t) for c, t in types.items() if c not in found})
+    return _without_empty_texts(df.select(*types, *[c for c in df.columns if c not in types]))
+
+
 def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType, landed: bool = True) -> DataFrame:
     """Header CSV bound to a fixed schema by position; malformed numbers become NULL.
 
     With ``landed``, each row gets ``landed_at``: the modification time of the
     file it came from, which is when the file reached the raw zone.
     """
-    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     if landed and "landed_at" not in schema.fieldNames():
-        df = df.select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
-    return df
+        df = _with_landing_time(df)
+    return _without_empty_texts(df)
 
 
 def normalize_header(name: str) -> str:
@@ -137,7 +163,7 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
 def read_inferred_csv(spark: SparkSession, path: str, landed: bool = True) -> DataFrame:
     """Header CSV with inferred types and normalised column names, plus ``landed_at`` as above."""
-    raw = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", True).csv(path)
     df = normalize_headers(raw)
     if landed and "landed_at" not in df.columns:
         df = df.select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
