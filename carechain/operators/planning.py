@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carechain.functions.codes import std_upper
+from carechain.functions.dates import INVENTORY_DATE_FORMATS, parse_date
 from carechain.functions.metrics import count_where, ratio, round2
 from carechain.operators.curation import shipment_order, shipment_rows
 from carechain.operators.dedupe import keep_first
+from carechain.operators.kpis import delivered
 from carechain.operators.validation import shipment_checks, split_valid
 
 
@@ -67,6 +69,61 @@ def reorder_backlog(positions: DataFrame, inbound: DataFrame) -> DataFrame:
     )
 
 
+def issued_since(positions: DataFrame, issues: DataFrame, days: int) -> DataFrame:
+    """Units that wards drew from each position in the ``days`` days up to its record_date, that day included.
+
+    Returns product_id, hospital_id and issued_units for positions with issues; returns to stock count against them.
+    Issues are summed by day before they meet the positions, so a busy position costs no more than its days.
+    """
+    per_day = issues.dropDuplicates(["issue_id"]).groupBy(
+        std_upper("item_id").alias("product_id"), std_upper("hospital_id").alias("hospital_id"),
+        parse_date("issue_date", INVENTORY_DATE_FORMATS).alias("day"),
+    ).agg(F.sum(F.coalesce("quantity_issued", F.lit(0))).alias("units"))
+    age = F.datediff("record_date", "day")
+    drawn = positions.select("product_id", "hospital_id", "record_date").join(per_day, ["product_id", "hospital_id"])
+    return drawn.where((age >= 0) & (age < days)).groupBy("product_id", "hospital_id").agg(F.sum("units").alias("issued_units"))
+
+
+def lead_times(ship: DataFrame, consignments: DataFrame) -> DataFrame:
+    """Mean transit days of the delivered shipments that carried each product; a shipment counts once for a product."""
+    carried = consignments.select(F.trim("shipment_id").alias("shipment_id"), std_upper("item_id").alias("product_id")).distinct()
+    arrived = delivered(ship).select(F.trim("shipment_id").alias("shipment_id"), "actual_transit_days")
+    return arrived.join(carried.where("product_id is not null"), "shipment_id").groupBy("product_id").agg(
+        F.avg("actual_transit_days").alias("lead_time_days")
+    )
+
+
+def replenishment_plan(positions: DataFrame, issues: DataFrame, ship: DataFrame, consignments: DataFrame, days: int = 30) -> DataFrame:
+    """What to order for each stock position, from what wards really use and how long deliveries really take.
+
+    ``positions`` are latest stock positions with safety_stock.  The reorder point covers the demand of one delivery time
+    and the safety stock; the order fills the gap that stock on hand and consignments on their way leave.  Products that
+    were never delivered take the mean time of all deliveries.  Positions without issues have no days_of_supply.
+    """
+    used = issued_since(positions, issues, days)
+    inbound = inbound_consignments(ship, consignments).groupBy("product_id", "hospital_id").agg(
+        F.sum(F.coalesce("quantity_allocated", F.lit(0))).alias("inbound_units")
+    )
+    usual = delivered(ship).select(F.avg("actual_transit_days")).scalar()
+    known = positions.join(used, ["product_id", "hospital_id"], "left").join(inbound, ["product_id", "hospital_id"], "left")
+    known = known.join(lead_times(ship, consignments), "product_id", "left").withColumns({
+        "issued_units": F.greatest(F.coalesce("issued_units", F.lit(0)), F.lit(0)).cast("long"),
+        "inbound_units": F.coalesce("inbound_units", F.lit(0)).cast("long"),
+        "lead_time_days": F.coalesce("lead_time_days", usual),
+    })
+    daily = F.col("issued_units") / F.lit(float(days))
+    planned = known.withColumn("avg_daily_issues", daily).withColumns({
+        "days_of_supply": F.when(F.col("issued_units") > 0, F.col("quantity_on_hand") / F.col("avg_daily_issues")),
+        "reorder_point": F.col("avg_daily_issues") * F.col("lead_time_days") + F.col("safety_stock"),
+    })
+    missing = F.col("reorder_point") - F.col("quantity_on_hand") - F.col("inbound_units")
+    return planned.select(
+        "product_id", "hospital_id", "record_date", "quantity_on_hand", "safety_stock", "issued_units", "avg_daily_issues",
+        "days_of_supply", "lead_time_days", "reorder_point", "inbound_units",
+        F.when(missing.isNotNull(), F.greatest(missing, F.lit(0.0))).alias("order_units"),
+    )
+
+
 def _exact_pct(value: Column, base: Column) -> Column:
     """By how many percent ``value`` exceeds ``base``, in decimals: 220.01 exceeds 200 by 10.005, which rounds to 10.01."""
     value, base = value.cast("decimal(18,4)"), base.cast("decimal(18,4)")

@@ -591,6 +591,13 @@ def hospital_reorder_backlog(spark, base_dir) -> DataFrame:
     return planning.reorder_backlog(_positions(spark, base_dir), inbound)
 
 
+def replenishment_plan(spark, base_dir, days: int = 30) -> DataFrame:
+    """How long does each position's stock last, and how much should be ordered?"""
+    positions = reports.latest_stock_position(curated_inventory(spark, base_dir), extra=("safety_stock",))
+    return planning.replenishment_plan(positions, _feed(spark, base_dir, "issue_feed"), curated_shipments(spark, base_dir),
+                                       _feed(spark, base_dir, "consignment_feed"), days)
+
+
 def order_budget_variance(spark, base_dir) -> DataFrame:
     return planning.order_budget_variance(order_spend_rollup(spark, base_dir),
                                           _feed(spark, base_dir, "order_budget_feed"))

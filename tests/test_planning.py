@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 from carechain.operators import planning
@@ -27,15 +28,15 @@ def test_backlog_skips_positions_with_stock_on_its_way(spark):
 
 
 def test_budget_variance_uses_the_latest_revision(spark):
-    spend = spark.createDataFrame([("PO-1", 110.0), ("PO-2", 120.0), ("PO-3", 10.0), ("PO-4", 10.0), ("PO-5", 95.0)],
+    spend = spark.createDataFrame([("PO-1", 110.0), ("PO-2", 120.0), ("PO-3", 10.0), ("PO-4", 10.0), ("PO-5", 95.0), ("PO-6", 220.01)],
                                   "purchase_order_id string, total_value double")
     budgets = spark.createDataFrame(
-        [(1, 1, 50.0), (1, 2, 100.0), (2, 1, 100.0), (2, 1, 100.0), (3, 1, 10.0), (3, 2, None), (5, 1, 100.0), (9, 1, 1.0)],
+        [(1, 1, 50.0), (1, 2, 100.0), (2, 1, 100.0), (2, 1, 100.0), (3, 1, 10.0), (3, 2, None), (5, 1, 100.0), (6, 1, 200.0), (9, 1, 1.0)],
         "order_id long, revision int, approved_budget double")
     got = {r[0]: tuple(r[2:]) for r in planning.order_budget_variance(spend, budgets).collect()}
     assert got == {"PO-1": (2, 100.0, 10.0, "OFF_TARGET"), "PO-2": (1, 100.0, 20.0, "ALERT"),
                    "PO-3": (2, None, None, "NO_BUDGET"), "PO-4": (None, None, None, "NO_BUDGET"),
-                   "PO-5": (1, 100.0, -5.0, "ON_TARGET")}
+                   "PO-5": (1, 100.0, -5.0, "ON_TARGET"), "PO-6": (1, 200.0, 10.01, "ALERT")}
 
 
 def _transfers_by_hand(rows):
@@ -90,3 +91,37 @@ def test_freight_cost_counts_every_shipment_and_prices_known_ones(spark, sf0001)
             assert abs(r["cost_per_kg"] * r["total_weight_kg"] - r["total_freight_usd"]) < 1e-6 * (1 + r["total_freight_usd"])
         else:
             assert (r["cost_per_kg"], r["total_weight_kg"], r["total_freight_usd"]) == (None, 0.0, 0.0)
+
+
+def test_replenishment_equals_a_day_by_day_sum(spark):
+    """Made-up issues with gaps, returns, repeated rows, junk dates and days outside the window."""
+    pick = random.Random(5)
+    days = [DAY - dt.timedelta(days=n) for n in range(-3, 40)]
+    issues = [(n, pick.choice([" p1", "P2", "P3", None]), pick.choice(["h1 ", "H2"]), pick.choice([-9, 3, 8, None]),
+               pick.choice([f"{pick.choice(days):%Y-%m-%d}", f"{pick.choice(days):%m/%d/%Y}", "N/A"])) for n in range(300)]
+    issues += issues[:40]
+    positions = [("P1", "H1", DAY, 4, 2), ("P1", "H2", DAY - dt.timedelta(days=9), 900, 5), ("P2", "H1", DAY, 0, 0), ("P9", "H1", DAY, 3, 4)]
+    ship = [("s1", DAY, 10), ("s2", DAY, 20), ("s3", None, None), ("s4", DAY, None)]
+    sent = [(1, "s1 ", "P1", "H1", 7), (1, "s1 ", "P1", "H1", 7), (2, "s1", "p1", "H2", 7), (3, "s2", "P1", None, 1), (4, "s3", "P2", "h1", 6),
+            (5, "s3", "P2", "H1", None), (6, "s2", "P2", "H1", 3)]
+    got = planning.replenishment_plan(
+        spark.createDataFrame(positions, "product_id string, hospital_id string, record_date date, quantity_on_hand int, safety_stock int"),
+        spark.createDataFrame(issues, "issue_id long, item_id string, hospital_id string, quantity_issued int, issue_date string"),
+        spark.createDataFrame(ship, "shipment_id string, actual_delivery_date date, actual_transit_days int"),
+        spark.createDataFrame(sent, "consignment_id long, shipment_id string, item_id string, hospital_id string, quantity_allocated int"), 10)
+    lead, inbound = {"P1": 15.0, "P2": 20.0, "P9": 15.0}, {("P2", "H1"): 6}
+    expected = []
+    for product, hospital, date, on_hand, safety in positions:
+        window = {f"{date - dt.timedelta(days=n):{form}}" for n in range(10) for form in ("%Y-%m-%d", "%m/%d/%Y")}
+        drawn = sum(q or 0 for _, p, h, q, d in dict.fromkeys(issues) if d in window and h.strip().upper() == hospital and (p or "").strip().upper() == product)
+        daily = max(drawn, 0) / 10
+        point, coming = daily * lead[product] + safety, inbound.get((product, hospital), 0)
+        expected.append((product, hospital, date, on_hand, safety, max(drawn, 0), daily, on_hand / daily if daily else None, lead[product], point,
+                         coming, max(point - on_hand - coming, 0.0)))
+    assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_replenishment_covers_every_position(spark, sf0001):
+    plan = catalog.replenishment_plan(spark, sf0001)
+    assert plan.count() == catalog.latest_stock_position(spark, sf0001).count()
+    assert plan.where("issued_units > 0").count() > 0 and plan.where("order_units < 0 or order_units is null").count() == 0
