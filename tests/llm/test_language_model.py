@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,10 @@ from tests.llm.test_contamination import words
 
 
 def brute_force(docs, target):
-    """Mean losses (target, background) of each document under word-pair models with all n-grams seen twice or more."""
+    """Mean losses (target, background) of each document under word-pair models of all other documents.
+
+    The models know all n-grams that the corpus, the document included, has twice or more.
+    """
     single, pair = [Counter(), Counter()], [Counter(), Counter()]
     for doc_id, text in docs:
         own = words(text)
@@ -22,11 +26,11 @@ def brute_force(docs, target):
             single[model].update(own)
             pair[model].update(zip([None, *own[:-1]], own))
     known, pairs = {w for w, n in single[0].items() if n > 1}, {p for p, n in pair[0].items() if n > 1}
-    size, out = single[1].total(), {}
-    scale = [size / single[0].total(), 1]
+    out = {}
 
     def loss(model, before, word):
-        seen = single[model][word] if word in known else single[model].total() - sum(single[model][w] for w in known)
+        size, scale, unseen = totals
+        seen = single[model][word] if word in known else unseen[model]
         alone = (seen * scale[model] + 1) / (size + len(known) + 1)
         context = single[model][before] * scale[model] if before in known else 0
         together = pair[model][before, word] * scale[model] if before in known and (before, word) in pairs else 0
@@ -35,7 +39,16 @@ def brute_force(docs, target):
     for doc_id, text in docs:
         own = words(text)
         steps = list(zip([None, *own[:-1]], own))
+        seen_by = (0, 1) if doc_id in target else (0,)
+        for model in seen_by:
+            single[model].subtract(own)
+            pair[model].subtract(steps)
+        size = single[1].total()
+        totals = size, [size / max(single[0].total(), 1), 1], [c.total() - sum(c[w] for w in known) for c in single]
         out[doc_id] = [sum(loss(m, *s) for s in steps) / len(own) for m in (1, 0)] if own else [None, None]
+        for model in seen_by:
+            single[model].update(own)
+            pair[model].update(steps)
     return out
 
 
@@ -60,6 +73,19 @@ def test_target_texts_score_lower(spark):
     assert max(r.difference for r in rows if r.doc_id < 80) < min(r.difference for r in rows if r.doc_id >= 100)
 
 
+def test_being_labelled_does_not_lower_the_score(spark):
+    """Of equally good documents, those whose labels the target is built from score like the others."""
+    pick = random.Random(2)
+    common = [prose(k, 1) for k in range(300)]
+    text = lambda words: " ".join(pick.choice(words) if pick.random() < 0.8 else prose(pick.randrange(10**6), 1) for _ in range(120))
+    docs = [(i, text(common[:200] if i < 200 else common[100:])) for i in range(400)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 200, 2)], "doc_id long, quality int, toxic int")
+    rows = language_model.score_documents(spark.createDataFrame(docs, "doc_id long, text string"), labels).collect()
+    mean = lambda chosen: np.mean([r.difference for r in rows if chosen(r.doc_id)])
+    inside, outside, other = mean(lambda i: i < 200 and i % 2 == 0), mean(lambda i: i < 200 and i % 2), mean(lambda i: i >= 200)
+    assert abs(inside - outside) < 0.1 * (other - outside) and other > outside
+
+
 def test_no_target_and_no_documents(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.difference for r in language_model.score_documents(odd_documents, labels).collect()} == {0.0, None}
