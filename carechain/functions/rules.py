@@ -158,11 +158,12 @@ def reliability_tier(score: Column | str) -> Column:
 def reliability_score(on_time_rate: Column | str, avg_delay: Column | str) -> Column:
     """0.7 x on-time rate + 0.3 x max(0, 100 - 10 x mean delay), a NULL delay counting 0.
 
-    Early deliveries lift the score above 100; it is not capped.
+    Early deliveries lift the score above 100; it is not capped.  The mean delay is seldom a whole decimal, so the sum is
+    brought to nine places before it is rounded: a rate of 37.5 and a mean delay of 25/24 make 53.125, which is 53.13.
     """
     delay_part = F.greatest(F.lit(0.0), F.lit(100.0) - F.lit(10.0) * F.coalesce(_c(avg_delay), F.lit(0.0)))
-    score = _dec(F.lit(Decimal("0.7"))) * _dec(on_time_rate) + _dec(F.lit(Decimal("0.3"))) * _dec(delay_part)
-    return F.round(score, 2).cast("double")
+    score = F.lit(0.7) * _c(on_time_rate) + F.lit(0.3) * delay_part
+    return F.round(score.cast("decimal(28,9)"), 2).cast("double")
 
 
 def health_score(fill_rate: Column | str, sla_pct: Column | str) -> Column:
