@@ -344,26 +344,24 @@ def supplier_score_trend(ship: DataFrame) -> DataFrame:
     )
 
 
-def delivery_delay_profile(ship: DataFrame, accuracy: int = 10000) -> DataFrame:
+def delivery_delay_profile(ship: DataFrame) -> DataFrame:
     """Delay of delivered shipments per destination country and priority: mean, median, 90th percentile, late share.
 
-    Percentiles come from ``percentile_approx``, a mergeable sketch of bounded
-    size per group, so a destination holding a third of all shipments never has
-    its values collected in one place.  With ``accuracy`` above a group's row
-    count the result is the exact lower percentile.
+    Shipments are first counted by whole days of delay.  A running count over these few rows gives exact percentiles (the
+    least delay that this share of the shipments does not exceed), also for a destination with a third of all shipments.
     """
-    d = delivered(ship).where(F.col("delivery_delay_days").isNotNull())
-    delay = F.col("delivery_delay_days")
-    g = d.groupBy(F.upper(F.trim("destination_country")).alias("destination_country"), "priority").agg(
-        F.count(F.lit(1)).alias("delivered"),
-        round2(F.avg(delay)).alias("avg_delay_days"),
-        F.percentile_approx(delay, 0.5, accuracy).alias("p50_delay_days"),
-        F.percentile_approx(delay, 0.9, accuracy).alias("p90_delay_days"),
-        count_where(delay > 0).alias("_late"),
-    )
-    return g.select(
-        "destination_country", "priority", "delivered", "avg_delay_days", "p50_delay_days", "p90_delay_days",
-        pct("_late", "delivered").alias("late_pct"),
+    keys, delay, n = ["destination_country", "priority"], F.col("delivery_delay_days"), F.col("n")
+    known = delivered(ship).where(delay.isNotNull()).withColumn("destination_country", F.upper(F.trim("destination_country")))
+    per_delay = known.groupBy(*keys, "delivery_delay_days").agg(F.count("*").alias("n"))
+    group = Window.partitionBy(*keys)
+    ranked = per_delay.withColumns({"upto": F.sum("n").over(group.orderBy(delay)), "total": F.sum("n").over(group)})
+    reached = lambda tenths: F.min(F.when(F.col("upto") * 10 >= F.col("total") * tenths, delay))
+    return ranked.groupBy(*keys).agg(
+        F.sum("n").alias("delivered"),
+        round2(F.sum(delay * n) / F.sum("n")).alias("avg_delay_days"),
+        reached(5).alias("p50_delay_days"),
+        reached(9).alias("p90_delay_days"),
+        pct(F.coalesce(F.sum(F.when(delay > 0, n)), F.lit(0)), F.sum("n")).alias("late_pct"),
     )
 
 
