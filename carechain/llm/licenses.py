@@ -2,6 +2,7 @@
 
 A notice that is found with at most k wrong, missing or extra characters holds at least one of k + 1 pieces of it
 unchanged.  So the texts are searched for exact pieces first, and the bounded-error search runs only around them.
+Notices in source files are broken over lines and framed by comment marks; these count as one space.
 """
 
 from __future__ import annotations
@@ -18,25 +19,83 @@ from carechain.llm.words import LOWER, column_bytes, slices, text_words
 
 #: Phrases whose words name a licence when they stand one after the other, and the label each gives.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Common notices, by label.
+#: The tag of a machine-readable notice, which the licence's own name follows.
+TAG = "spdx-license-identifier:"
+#: Common notices, by label.  What follows the tag gives the label there.
 NOTICES = [
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("", TAG),
+    ("agpl", "under the terms of the gnu affero general public license"),
     ("apache", "licensed under the apache license, version 2.0"),
-    ("gpl", "licensed under the gnu general public license, version"),
+    ("artistic", "under the terms of the artistic license"),
+    ("boost", "distributed under the boost software license, version 1.0"),
+    ("bsd", "redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "use of this source code is governed by a bsd-style license"),
+    ("cc-by", "licensed under cc by 4.0"),
+    ("cc-by", "licensed under a creative commons attribution 4.0 international license"),
     ("cc-by-nc", "licensed under cc by-nc 4.0"),
+    ("cc-by-nc", "licensed under a creative commons attribution-noncommercial 4.0 international license"),
+    ("cc-by-nc-nd", "licensed under cc by-nc-nd 4.0"),
+    ("cc-by-nc-sa", "licensed under cc by-nc-sa 4.0"),
+    ("cc-by-nd", "licensed under cc by-nd 4.0"),
     ("cc-by-sa", "licensed under cc by-sa 4.0"),
-    ("bsd", "redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("cc-by-sa", "licensed under a creative commons attribution-sharealike 4.0 international license"),
+    ("epl", "made available under the terms of the eclipse public license"),
+    ("gpl", "licensed under the gnu general public license, version"),
+    ("gpl", "under the terms of the gnu general public license"),
+    ("isc", "permission to use, copy, modify, and/or distribute this software"),
+    ("lgpl", "under the terms of the gnu lesser general public license"),
+    ("mit", "released under the mit license"),
+    ("mit", "licensed under the mit license"),
+    ("mit", "permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("mpl", "subject to the terms of the mozilla public license"),
     ("reserved", "all rights reserved"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "this software is provided 'as-is', without any express or implied warranty"),
 ]
 #: Characters of a notice for each error allowed in it.
 PER_ERROR = 12
 
+_SPACE = bytes(b in b" \t\r\n\f\v" for b in range(256))
+_FRAME = bytes(b in b" \t\r\n\f\v*/#;%|!<>-" for b in range(256))
+#: Names behind a tag, joined by or, and, with; a version number and what follows it are not part of a label.
+_NAMES = regex.compile(rb" ?\(*([a-z0-9.+-]+)(?:\)* (?:or|and|with) \(*([a-z0-9.+-]+))*")
+_VERSION = regex.compile(rb"(?<=.)-v?\d.*")
+
 SPANS = "array<struct<label: string, start: int, stop: int, errors: int>>"
 PLACES = "array<struct<label: string, word: int>>"
 
 
+def unbroken(raw: bytes, at: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """Texts with each gap as one space: the bytes, where texts start in them, and the place each byte had before.
+
+    A gap is a run of white space, or of white space and comment marks with a line break in it.  ``at`` has the starts
+    of the texts in ``raw`` and its end; no gap goes over them.
+    """
+    data = np.frombuffer(raw, np.uint8)
+    space, frame = (np.frombuffer(raw.translate(t), np.bool_) for t in (_SPACE, _FRAME))
+    begins = np.zeros(len(raw) + 1, bool)
+    begins[at] = True
+    begins = begins[:-1]
+
+    def opened(inside: np.ndarray) -> np.ndarray:
+        first = inside.copy()
+        first[1:] &= ~inside[:-1] | begins[1:]
+        return first
+
+    runs = np.cumsum(opened(frame))
+    broken = np.zeros(int(runs[-1]) + 1 if len(runs) else 1, bool)
+    broken[runs[(data == 10) | (data == 13)]] = True
+    gap = space | (frame & broken[runs])
+    places = np.flatnonzero(~gap | opened(gap))
+    return np.where(gap, np.uint8(32), data)[places].tobytes(), np.searchsorted(places, at), places
+
+
+def tagged_labels(raw: bytes, stop: int) -> list[str]:
+    """Licences that a tag which ends at ``stop`` names, without their versions."""
+    names = _NAMES.match(raw, stop)
+    return [_VERSION.sub(b"", n).decode() for n in names.captures(1) + names.captures(2)] if names else []
+
+
 class Notice:
     """A notice with the errors it may have and the exact pieces that give its places away."""
 
@@ -87,7 +146,8 @@ def clearest(spans: list[dict]) -> list[dict]:
 def scan(text: Column, notices: list[tuple[str, str]] | None = None) -> Column:
     """Search a text column: struct of ``n_words``, ``phrases`` (label and first word of each) and ``notices``.
 
-    Letters A-Z count as a-z.  Spans are bytes of the UTF-8 text.  Null and empty texts have nothing.
+    Letters A-Z count as a-z, and in notices a line break with the comment marks around it as a space.  Spans are bytes
+    of the UTF-8 text; a tag that names several licences has one span for each.  Null and empty texts have nothing.
     """
     wanted = notices or NOTICES
 
@@ -116,6 +176,7 @@ def scan(text: Column, notices: list[tuple[str, str]] | None = None) -> Column:
             for row, place_ in zip(rows[inside].tolist(), (places - words.first[rows])[inside].tolist()):
                 named[row].append({"label": label, "word": place_})
         spans: list[list] = [[] for _ in range(len(texts))]
+        raw, at, origin = unbroken(raw, at)
         for n, places in seed_places(raw, known).items():
             first, stop, offset = np.array(places).T
             rows = np.searchsorted(at, first, "right") - 1
@@ -125,7 +186,18 @@ def scan(text: Column, notices: list[tuple[str, str]] | None = None) -> Column:
                 own = raw[at[row] : at[row + 1]]
                 for start, stop, errors in known[n].spans(own, np.unique(near[rows == row]).tolist()):
                     spans[row].append({"label": known[n].label, "start": start, "stop": stop, "errors": errors})
-        spans = [clearest(found) if len(found) > 1 else found for found in spans]
+        for row, found in enumerate(spans):
+            if found:
+                spans[row] = [
+                    {
+                        "label": label,
+                        "start": int(origin[at[row] + s["start"]] - origin[at[row]]),
+                        "stop": int(origin[at[row] + s["stop"] - 1] - origin[at[row]]) + 1,
+                        "errors": s["errors"],
+                    }
+                    for s in clearest(found)
+                    for label in ([s["label"]] if s["label"] else tagged_labels(raw[at[row] : at[row + 1]], s["stop"]))
+                ]
         counts = pa.array(np.diff(words.first), pa.int64())
         return pa.StructArray.from_arrays([counts, pa.array(named, place), pa.array(spans, span)], fields=list(scanned_type))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from carechain.llm import licenses
 from tests.llm.conftest import prose
 from tests.llm.test_contamination import words
@@ -56,6 +58,43 @@ def test_notice_without_its_first_character_opens_a_text(spark):
     assert {r.doc_id: r.labels for r in rows} == {1: "", 2: "cc-by-nc", 3: "", 4: "cc-by-nc", 5: "", 6: ""}
 
 
+def test_notices_broken_over_comment_lines(spark):
+    """The file heads are made for the test."""
+    texts = {
+        1: "/*\n * Licensed under\n * CC BY-SA 4.0\n */",
+        2: "// Released under\r\n//   the MIT licence",
+        3: "# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR BSD-3-Clause\nimport os",
+        4: "-- SPDX-License-Identifier: 0BSD\n",
+        5: "x = a */ b\n\n\n  licensed -- under -- cc -- by",
+        6: "SPDX-License-Identifier:",
+        7: "\u65e5\u672c\n  Permission is hereby granted,\n  free of charge, to any\n  person obtaining a copy",
+    }
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.notices for r in licenses.scan_documents(frame).collect()}
+    assert {i: sorted(n.label for n in own) for i, own in found.items()} == {
+        1: ["cc-by-sa"], 2: ["mit"], 3: ["bsd", "classpath-exception", "gpl"], 4: ["0bsd"], 5: [], 6: [], 7: ["mit"]
+    }
+    cut = lambda i: texts[i].encode()[found[i][0].start : found[i][0].stop].decode()
+    assert cut(1) == "Licensed under\n * CC BY-SA 4.0" and cut(2) == texts[2][3:]
+    assert cut(7).split() == texts[7].split()[1:]
+
+
+def test_notices_equal_a_search_of_whole_texts(spark):
+    """Notices with errors made for the test, against the bounded-error search at every place of the text."""
+    pick, texts = random.Random(4), []
+    for n in range(300):
+        label, notice = pick.choice(licenses.NOTICES[1:])
+        letters = list(notice)
+        for _ in range(pick.randint(0, len(notice) // licenses.PER_ERROR + 2)):
+            letters[pick.randrange(len(letters))] = pick.choice(["", "q", "xy"])
+        texts.append(f"{prose(n, 8)} {''.join(letters)} {prose(n + 500, 8)}")
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    known = [licenses.Notice(*n) for n in licenses.NOTICES]
+    for row in licenses.scan_documents(frame).collect():
+        raw = texts[row.doc_id].encode()
+        assert bool(row.notices) == any(notice.search(raw) for notice in known), texts[row.doc_id]
+
+
 def test_empty_table(no_documents, odd_documents):
     assert licenses.license_labels(no_documents).count() == 0
     assert licenses.license_labels(odd_documents).count() == odd_documents.count()
