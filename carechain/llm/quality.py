@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from carechain.llm.words import column_bytes
 
-#: Labelled documents of each class that a model is fitted on at most, and bytes taken from each at most.
+#: Labelled documents of each class that a model is fitted on at most.
 SAMPLE_ROWS = 3000
-SAMPLE_BYTES = 4096
+#: Characters of one document that a dictionary is made from at most; it has room for 112 kB in all.
+SAMPLE_CHARS = 4096
 DICTIONARY_BYTES = 112 << 10
 BLOCK_BYTES = 1024
 #: A document is good from this score on.
@@ -78,30 +79,42 @@ def logistic(rows: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, .
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit on documents that ``labels`` (doc_id, quality 0 or 1) names: ``rows`` of each class at most, by hash of id.
 
-    Of each document up to ``SAMPLE_BYTES`` characters from a place that the hash picks are taken; only fitting is
-    bounded so, never scoring.  Every second document is kept from the dictionaries, for the regression.  Without
-    labelled documents of both classes every score is 0.5.
+    Half of them give the dictionaries, with up to ``SAMPLE_CHARS`` characters each from a place that the hash picks.
+    The others are measured whole, where they are stored, for the regression; a class without such documents is
+    measured on those of its dictionary.  Without labelled documents of both classes every score is 0.5.
     """
     key = F.xxhash64(F.lit("fit"), F.col("doc_id"))
     marked = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = [marked.where(F.col("quality") == q).orderBy(key, "doc_id").limit(rows) for q in (0, 1)]
     few = F.broadcast(chosen[0].union(chosen[1]))  # 2 * rows ids and labels
-    start = F.pmod(key, F.greatest(F.length("text") - SAMPLE_BYTES, F.lit(0)) + 1).cast("int") + 1
-    sample = (
-        docs.where("text is not null and text != ''")
-        .join(few, "doc_id")
-        .select(key.alias("key"), "quality", F.substring(F.col("text"), start, F.lit(SAMPLE_BYTES)).alias("text"))
-        .collect()
-    )
+    known = docs.where("text is not null and text != ''").join(few, "doc_id").select(key.alias("key"), "quality", "text")
+    first_half = F.col("key") % 2 == 0
+    start = F.pmod("key", F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    sample = known.where(first_half).select("key", "quality", F.substring(F.col("text"), start, F.lit(SAMPLE_CHARS)).alias("text")).collect()
     sample.sort(key=lambda r: (r["key"], r["text"]))
     split = {q: [r["text"].encode() for r in sample if r["quality"] == q] for q in (0, 1)}
-    if not split[0] or not split[1]:
+    model = QualityModel(*(dictionary(split[q]) if split[q] else b"none" for q in (1, 0)))
+    measured = known.select("quality", first_half.alias("seen"), text_evidence(F.col("text"), model).alias("evidence")).collect()
+    measured.sort(key=lambda r: (r["quality"], r["evidence"]))
+    unseen = [r for q in (0, 1) for r in ([r for r in measured if r["quality"] == q and not r["seen"]] or [r for r in measured if r["quality"] == q])]
+    if len({r["quality"] for r in unseen}) < 2:
         return QualityModel(b"none", b"none")
-    model = QualityModel(*(dictionary(split[q][::2]) for q in (1, 0)))
-    unseen = [(t, q) for q in (0, 1) for t in split[q][1::2] or split[q]]
-    packers = model.packers()
-    rows = np.array([evidence(memoryview(t), *packers) for t, _ in unseen])
-    return QualityModel(model.good, model.bad, logistic(rows, np.array([q for _, q in unseen], float)))
+    return QualityModel(model.good, model.bad, logistic(np.array([r["evidence"] for r in unseen]), np.array([r["quality"] for r in unseen], float)))
+
+
+def text_evidence(text: Column, model: QualityModel) -> Column:
+    """The :func:`evidence` of whole texts."""
+    shared = shared_model(model)
+
+    @F.arrow_udf("array<double>")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        packers = shared.value.packers()
+        for batch in batches:
+            raw, at = column_bytes(batch)
+            data = memoryview(raw)
+            yield pa.array([evidence(data[a:b], *packers) for a, b in zip(at, at[1:])], pa.list_(pa.float64()))
+
+    return measure(text)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
