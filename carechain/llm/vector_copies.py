@@ -1,12 +1,15 @@
 """Near copies of embeddings, found with an index of pivot permutations.
 
-A few vectors serve as pivots.  Every vector is described by its nearest pivots in order, and each pivot keeps a list
-of the vectors that name it.  Two vectors are compared when they share enough pivots, in the list of the first pivot,
-in number order, that they share; only pairs that reach the cosine similarity become links.
+Some vectors serve as pivots, about as many as the square root of all.  Every vector is described by its nearest pivots
+in order, and each pivot keeps a list of the vectors that name it.  The lists give how many pivots two vectors share;
+the similarity of two vectors is computed only when these are enough, in the list of the first pivot that they share.
+So lists grow with the square root of the table, and unlike vectors cost a count and no product.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -16,12 +19,21 @@ from pyspark.sql import functions as F
 from carechain.llm.links import block_roots, components, stored
 
 SIMILARITY = 0.93
-#: Pivots are this many vectors, taken by hash of their id; the index holds every vector.
-PIVOTS = 128
-#: Nearest pivots that describe a vector, and how many of them two vectors must share to be compared.
-NEAREST, SHARED = 8, 3
+#: Least number of pivots, and how many pivots two vectors must share to be compared.
+PIVOTS, SHARED = 128, 3
 #: Vectors on each side of a block in which all pairs are compared.
 BLOCK = 1000
+#: Pivots whose lists are looked at together, and pairs whose similarity is computed together.
+COLUMNS, PAIRS = 4096, 1 << 15
+
+
+def pivot_numbers(vectors: int) -> tuple[int, int]:
+    """How many pivots a table of so many vectors has, and how many of them describe a vector.
+
+    With more pivots the nearest ones of two like vectors differ more, so a description grows by two for each doubling.
+    """
+    doublings = max(0, math.ceil(math.log2(max(vectors, 1) ** 0.5 / PIVOTS)))
+    return PIVOTS << doublings, 8 + 2 * doublings
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -31,8 +43,8 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def nearest_pivots(embedding: Column, pivots: Broadcast) -> Column:
-    """Numbers of the nearest pivots of the vector's own length, nearest first."""
+def nearest_pivots(embedding: Column, pivots: Broadcast, number: int) -> Column:
+    """The ``number`` nearest pivots of the vector's own length, nearest first."""
 
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
@@ -41,7 +53,7 @@ def nearest_pivots(embedding: Column, pivots: Broadcast) -> Column:
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
             likeness = unit_rows(vectors.take(pa.array(rows))) @ pivots.value[int(size)].T
-            order = np.argsort(-likeness, axis=1, kind="stable")[:, :NEAREST]
+            order = np.argsort(-likeness, axis=1, kind="stable")[:, :number]
             for row, found in zip(rows, order.tolist()):
                 out[row] = found
         return pa.array(out.tolist(), pa.list_(pa.int32()))
@@ -56,6 +68,30 @@ def comparable() -> Column:
     return F.coalesce(named & ~bad & F.exists("embedding", lambda x: x != 0), F.lit(False))
 
 
+def shared_pivots(one: np.ndarray, two: np.ndarray, low: int, high: int) -> np.ndarray:
+    """How many pivots from ``low`` up to ``high`` the vectors of both sides share; a side has a row of pivots for each."""
+    shared = np.zeros((len(one), len(two)), np.float32)
+    for start in range(low, high, COLUMNS):
+        lists = []
+        for side in (one, two):
+            rows, places = np.nonzero((side >= start) & (side < min(high, start + COLUMNS)))
+            lists.append(np.zeros((len(side), min(high - start, COLUMNS)), np.float32))
+            lists[-1][rows, side[rows, places] - start] = 1
+        shared += lists[0] @ lists[1].T
+    return shared
+
+
+def similar(likely: np.ndarray, one: np.ndarray, two: np.ndarray, least: float) -> np.ndarray:
+    """Which of the ``likely`` pairs of unit vectors reach the cosine similarity ``least``."""
+    if likely.mean() > 0.1:  # one matrix product is then quicker than many single ones
+        return likely & (one @ two.T >= least)
+    linked, (a, b) = np.zeros_like(likely), np.nonzero(likely)
+    for low in range(0, len(a), PAIRS):
+        i, j = a[low : low + PAIRS], b[low : low + PAIRS]
+        linked[i, j] = np.einsum("ij,ij->i", one[i], two[j]) >= least
+    return linked
+
+
 def compare_lists(lists: DataFrame, least: float, shared: int) -> DataFrame:
     """Compare the vectors of each list (label, size, pivot) in blocks: node, n_links, and low, a vector it hangs together with.
 
@@ -72,13 +108,12 @@ def compare_lists(lists: DataFrame, least: float, shared: int) -> DataFrame:
         pivot, i, j = (table[c][0].as_py() for c in ("pivot", "i", "j"))
         node, copies, block = (table[c].to_numpy() for c in ("node", "copies", "own"))
         nearest = table["nearest"].combine_chunks()
-        names = np.zeros((len(node), PIVOTS), np.float32)
-        names[np.repeat(np.arange(len(node)), np.asarray(nearest.value_lengths())), nearest.flatten().to_numpy()] = 1
+        nearest = nearest.flatten().to_numpy().reshape(len(node), -1)
         vectors = unit_rows(table["embedding"].combine_chunks())
         a, b = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        linked = names[a] @ names[b].T >= min(shared, int(names[0].sum()))
-        linked &= names[a, :pivot] @ names[b, :pivot].T == 0  # else an earlier list has the pair
-        linked &= vectors[a] @ vectors[b].T >= least
+        likely = shared_pivots(nearest[a], nearest[b], pivot, int(nearest.max()) + 1) >= min(shared, nearest.shape[1])
+        likely &= shared_pivots(nearest[a], nearest[b], 0, pivot) == 0  # else an earlier list has the pair
+        linked = similar(likely, vectors[a], vectors[b], least)
         if i == j:
             np.fill_diagonal(linked, False)
         links = np.zeros(len(node), np.int64)
@@ -108,12 +143,13 @@ def linked_vectors(vectors: DataFrame, least: float = SIMILARITY, shared: int =
     same = ["label", "size", "embedding"]
     different = stored(usable.groupBy(*same).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
 
+    n_pivots, number = pivot_numbers(different.count())
     by_hash = Window.partitionBy("size").orderBy(F.xxhash64("node"))
-    sample = different.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= PIVOTS).select("size", "embedding").toArrow()
+    sample = different.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= n_pivots).select("size", "embedding").toArrow()
     sizes, sampled = sample["size"].to_numpy(), sample["embedding"].combine_chunks()
     chosen = {int(size): unit_rows(sampled.filter(pa.array(sizes == size))) for size in np.unique(sizes)}
     pivots = vectors.sparkSession.sparkContext.broadcast(chosen)
-    described = different.withColumn("nearest", nearest_pivots(F.col("embedding"), pivots))
+    described = different.withColumn("nearest", nearest_pivots(F.col("embedding"), pivots, number))
     lists = stored(described.withColumn("pivot", F.explode("nearest")), "lists")
     found = stored(compare_lists(lists, least, shared), "compared")
 

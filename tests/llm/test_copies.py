@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from carechain.llm import links, near_copies, vector_copies
 from tests.llm.conftest import prose
@@ -96,8 +97,16 @@ def test_components_of_paths_rings_and_stars(spark):
     assert links.components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_vectors_against_all_pairs(spark, monkeypatch):
+def test_pivots_grow_with_the_table():
+    assert vector_copies.pivot_numbers(0) == vector_copies.pivot_numbers(128**2) == (128, 8)
+    assert vector_copies.pivot_numbers(10**6) == (1024, 14) and vector_copies.pivot_numbers(10**9) == (32768, 24)
+
+
+@pytest.mark.parametrize(("pivots", "columns"), [(128, 4096), (512, 100)])
+def test_vectors_against_all_pairs(spark, monkeypatch, pivots, columns):
     monkeypatch.setattr(vector_copies, "BLOCK", 50)
+    monkeypatch.setattr(vector_copies, "COLUMNS", columns)
+    monkeypatch.setattr(vector_copies, "pivot_numbers", lambda vectors: (pivots, 8 if pivots == 128 else 12))
     pick = np.random.default_rng(5)
     rows = [pick.normal(size=32) for _ in range(400)]
     rows += [rows[n % 40] + pick.normal(size=32) * pick.choice([0.02, 0.2, 0.35, 0.45]) for n in range(400)]
