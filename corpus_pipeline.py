@@ -21,9 +21,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of equal texts and near copies."""
-    copies = near_copies.copy_classes(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that with the smallest id, of each group of equal texts and near copies.
+
+    Rows go by id and text, so a text of its own stays when its id also names a copy.
+    """
+    copies = near_copies.copy_classes(docs).where("not kept").alias("copies")
+    rows = docs.alias("rows")
+    same = (F.col("rows.doc_id") == F.col("copies.doc_id")) & (near_copies.text_digest(F.col("rows.text")) == F.col("copies.digest"))
+    return rows.join(copies, same, "left_anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
