@@ -84,6 +84,14 @@ def issued_since(positions: DataFrame, issues: DataFrame, days: int) -> DataFram
     return drawn.where((age >= 0) & (age < days)).groupBy("product_id", "hospital_id").agg(F.sum("units").alias("issued_units"))
 
 
+def with_supply(positions: DataFrame, issues: DataFrame, days: int) -> DataFrame:
+    """Add issued_units, avg_daily_issues and days_of_supply to stock positions; without issues stock has no days_of_supply."""
+    known = positions.join(issued_since(positions, issues, days), ["product_id", "hospital_id"], "left")
+    units = F.greatest(F.coalesce("issued_units", F.lit(0)), F.lit(0)).cast("long")
+    known = known.withColumn("issued_units", units).withColumn("avg_daily_issues", F.col("issued_units") / F.lit(float(days)))
+    return known.withColumn("days_of_supply", F.when(F.col("issued_units") > 0, F.col("quantity_on_hand") / F.col("avg_daily_issues")))
+
+
 def lead_times(ship: DataFrame, consignments: DataFrame) -> DataFrame:
     """Mean transit days of the delivered shipments that carried each product; a shipment counts once for a product."""
     carried = consignments.select(F.trim("shipment_id").alias("shipment_id"), std_upper("item_id").alias("product_id")).distinct()
@@ -100,22 +108,16 @@ def replenishment_plan(positions: DataFrame, issues: DataFrame, ship: DataFrame,
     and the safety stock; the order fills the gap that stock on hand and consignments on their way leave.  Products that
     were never delivered take the mean time of all deliveries.  Positions without issues have no days_of_supply.
     """
-    used = issued_since(positions, issues, days)
     inbound = inbound_consignments(ship, consignments).groupBy("product_id", "hospital_id").agg(
         F.sum(F.coalesce("quantity_allocated", F.lit(0))).alias("inbound_units")
     )
     usual = delivered(ship).select(F.avg("actual_transit_days")).scalar()
-    known = positions.join(used, ["product_id", "hospital_id"], "left").join(inbound, ["product_id", "hospital_id"], "left")
+    known = with_supply(positions, issues, days).join(inbound, ["product_id", "hospital_id"], "left")
     known = known.join(lead_times(ship, consignments), "product_id", "left").withColumns({
-        "issued_units": F.greatest(F.coalesce("issued_units", F.lit(0)), F.lit(0)).cast("long"),
         "inbound_units": F.coalesce("inbound_units", F.lit(0)).cast("long"),
         "lead_time_days": F.coalesce("lead_time_days", usual),
     })
-    daily = F.col("issued_units") / F.lit(float(days))
-    planned = known.withColumn("avg_daily_issues", daily).withColumns({
-        "days_of_supply": F.when(F.col("issued_units") > 0, F.col("quantity_on_hand") / F.col("avg_daily_issues")),
-        "reorder_point": F.col("avg_daily_issues") * F.col("lead_time_days") + F.col("safety_stock"),
-    })
+    planned = known.withColumn("reorder_point", F.col("avg_daily_issues") * F.col("lead_time_days") + F.col("safety_stock"))
     missing = F.col("reorder_point") - F.col("quantity_on_hand") - F.col("inbound_units")
     return planned.select(
         "product_id", "hospital_id", "record_date", "quantity_on_hand", "safety_stock", "issued_units", "avg_daily_issues",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carechain.context import RunContext, prepare_session, utc_now, work_dir
 from carechain.functions.codes import std_upper
 from carechain.functions.dates import INVENTORY_DATE_FORMATS, parse_date
-from carechain.operators import audits, kpis, names, planning, quality, reports
+from carechain.operators import audits, consumption, kpis, names, planning, quality, reports
 from carechain.operators.curation import (
     INVENTORY_JOB,
     PROCUREMENT_JOB,
@@ -598,6 +598,20 @@ def replenishment_plan(spark, base_dir, days: int = 30) -> DataFrame:
                                        _feed(spark, base_dir, "consignment_feed"), days)
 
 
+def supplier_outage_impact(spark, base_dir, horizon_days: int = 30) -> DataFrame:
+    """Which positions and products depend on each supplier?"""
+    positions = reports.latest_stock_position(curated_inventory(spark, base_dir), extra=("supplier_id",))
+    return consumption.supplier_outage_impact(positions.select("product_id", "hospital_id", "record_date", "quantity_on_hand", "supplier_id"),
+                                              _feed(spark, base_dir, "issue_feed"), dim_product(spark, base_dir),
+                                              dim_supplier(spark, base_dir), horizon_days=horizon_days)
+
+
+def abc_stock_classes(spark, base_dir, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Which products carry most of the value that hospitals use?"""
+    used = consumption.issued_value(_feed(spark, base_dir, "issue_feed"), curated_inventory(spark, base_dir), first, last)
+    return consumption.abc_classes(used, dim_product(spark, base_dir))
+
+
 def order_budget_variance(spark, base_dir) -> DataFrame:
     return planning.order_budget_variance(order_spend_rollup(spark, base_dir),
                                           _feed(spark, base_dir, "order_budget_feed"))
