@@ -36,13 +36,18 @@ def brute_force(docs):
         own = words(text)
         sets[doc_id] = Counter(tuple(own[i : i + 5]) for i in range(max(1, len(own) - 4))) if own else Counter()
     df = Counter(s for found in sets.values() for s in found)
-    weight = {s: math.log1p(len(docs) / n) for s, n in df.items()}
+    weight = {}
+    for doc_id, found in sets.items():  # the rarest fifth of a text weighs no more than the next shingle
+        own = {s: math.log1p(len(docs) / df[s]) for s in found}
+        most = sorted(own.values())[math.ceil(0.8 * len(own)) - 1] if own else 0
+        weight[doc_id] = {s: min(w, most) for s, w in own.items()}
+    total = {i: sum(weight[i][s] * n for s, n in found.items()) for i, found in sets.items()}
     pairs, texts = [], dict(docs)
     for a in sets:
         for b in sets:
             if a < b:
-                shared = sum(weight[s] * min(n, sets[b][s]) for s, n in sets[a].items() if s in sets[b])
-                either = sum(weight[s] * n for s, n in (sets[a] | sets[b]).items())
+                shared = sum(math.sqrt(weight[a][s] * weight[b][s]) * min(n, sets[b][s]) for s, n in sets[a].items() if s in sets[b])
+                either = total[a] + total[b] - shared
                 if texts[a] == texts[b] or either and shared / either >= 0.8:
                     pairs.append((a, b))
     return grouped(sets, pairs), pairs
@@ -72,11 +77,26 @@ def test_text_classes_equal_a_comparison_of_all_pairs(spark, monkeypatch):
 
 
 def test_shared_passage_counts_by_its_frequency_in_a_larger_corpus(spark):
-    """Ten texts share 90 of 100 shingles: a similarity of 0.68, as the shared ones are the less rare."""
+    """Ten texts share 90 of 100 shingles and are copies; two share an article below ten notices, and so are these.
+
+    The notices, which twenty other texts have too, count little beside the article.
+    """
     docs = [(i, f"{prose(500, 94)} {prose(i, 10)}") for i in range(10)]
+    docs += [(20 + i, f"{prose(600, 200)} {prose(700 + i, 30)}") for i in range(2)]
+    docs += [(30 + i, f"{prose(700 + i % 2, 30)} {prose(800 + i, 100)}") for i in range(20)]
     docs += [(100 + i, " ".join(map(str, range(10**6 + i * 55_000, 10**6 + (i + 1) * 55_000)))) for i in range(50)]
     rows = near_copies.copy_classes(spark.createDataFrame(docs, "doc_id long, text string").repartition(8)).collect()
-    assert len(rows) == len(docs) and all(r.kept for r in rows)
+    assert len(rows) == len(docs)
+    assert {r.doc_id: r.class_id for r in rows if not r.kept} == {**dict.fromkeys(range(1, 10), 0), 21: 20}
+
+
+def test_near_copies_in_a_large_group(spark):
+    """Each of 150 texts differs from the first in two words of 100, a similarity of 0.8 or more for any size of the group."""
+    base = prose(7, 110)
+    docs = [(0, base), *((n, edited(n, base, 2)) for n in range(1, 151)), *((1000 + n, prose(1000 + n, 100)) for n in range(850))]
+    rows = near_copies.copy_classes(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).collect()
+    found = [r.doc_id for r in rows if r.class_id == 0]
+    assert max(found) <= 150 and len(found) >= 149 and sum(r.kept for r in rows) == 1001 - len(found) + 1
 
 
 def test_odd_and_empty_documents(spark, odd_documents, odd_texts, no_documents):
