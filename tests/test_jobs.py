@@ -91,11 +91,14 @@ def test_daily_run_end_to_end(spark, sf0001, scratch, monkeypatch):
         patch.setattr(jobs, "kpi_job", lambda *a: (_ for _ in ()).throw(OSError("lost")))
         jobs.daily_run(spark, feeds, masters, scratch, RunContext(run_date="2024-12-24"))
     curated = sorted(spark.read.parquet(f"{scratch}/curated/inventory").inputFiles())
+    read, reads = jobs.read_curated, []
+    monkeypatch.setattr(jobs, "read_curated", lambda *a: reads.append(a[-1]) or read(*a))
     steps = jobs.daily_run(spark, feeds, masters, scratch, RunContext(run_date="2024-12-24"),
                            required_days=(dt.date(2024, 12, 23),))
     assert sorted(spark.read.parquet(f"{scratch}/curated/inventory").inputFiles()) == curated  # not done again
     assert [s["step"] for s in steps] == ["feed_check", "curate_inventory", "curate_shipments", "curate_procurement",
                                           "quality_gate", "kpis", "partition_check", "marts", "model_tests"]
+    assert sorted(reads) == ["inventory", "procurement", "shipments"]  # once each, for all steps
     tests = spark.read.parquet(f"{scratch}/audit/model_tests/run_date=2024-12-24")
     assert tests.count() == 34
     summary = spark.read.parquet(f"{scratch}/marts/kpi_operational_summary")
